@@ -39,7 +39,7 @@ def _reason(user: str, movie: str, rating: str) -> F.Column:
     return (
         F.when(bad_id(user), "bad_user_id")
         .when(bad_id(movie), "bad_movie_id")
-        .when(F.coalesce(F.isnan(rating), F.lit(True)), "bad_rating")
+        .when(F.col(rating).isNull() | F.isnan(rating), "bad_rating")
     )
 
 

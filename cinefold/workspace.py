@@ -81,3 +81,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short token that changes when the data at ``path`` changes (size and modification time)."""
+    import hashlib
+
+    fs, hpath = _fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    summary = fs.getContentSummary(hpath)
+    token = f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}"
+    return hashlib.md5(token.encode("utf-8")).hexdigest()[:12]
