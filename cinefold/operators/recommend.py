@@ -141,13 +141,12 @@ class Recommender:
         Status, first that applies: unknown_user, invalid_mode (mode not exactly
         '0' or '1'), no_recommendations (empty titled pool), ok. Mode '0' lists
         the titled pool best first; mode '1' draws from it per request. All
-        requested users are scored in one job.
+        requested users are scored once, in one job, and that one pool feeds
+        both the statuses and the lists.
         """
-        resolved = self.request_status(requests, users, pool)
-        ok = resolved.where(F.col("status") == "ok")
-        titled = self.pool(pool, ok.select("user_id")).where("titled").select(
-            "user_id", "movie_id", "score", "titled_rank"
-        )
+        resolved, titled = self._resolved_with_pool(requests, users, pool)
+        statuses = self._statuses(resolved, titled)
+        ok = statuses.where(F.col("status") == "ok")
         best = (
             ok.where(F.col("mode") == "0").join(titled.where(F.col("titled_rank") <= n), "user_id")
             .withColumn("position", F.col("titled_rank"))
@@ -163,7 +162,7 @@ class Recommender:
             "request_id", "status", "user_id", F.col("position").cast("int").alias("position"), "movie_id",
             "title", F.col("score").alias("predicted_rating"),
         )
-        others = resolved.where(F.col("status") != "ok").select(
+        others = statuses.where(F.col("status") != "ok").select(
             "request_id", "status", "user_id",
             F.lit(None).cast("int").alias("position"), F.lit(None).cast("bigint").alias("movie_id"),
             F.lit(None).cast("string").alias("title"), F.lit(None).cast("float").alias("predicted_rating"),
@@ -172,12 +171,20 @@ class Recommender:
 
     def request_status(self, requests: DataFrame, users: DataFrame, pool: int = 1000) -> DataFrame:
         """request_id, mode, user_id (resolved or NULL) and status of every request."""
+        resolved, titled = self._resolved_with_pool(requests, users, pool)
+        return self._statuses(resolved, titled)
+
+    def _resolved_with_pool(self, requests: DataFrame, users: DataFrame, pool: int):
         resolved = resolve_names(requests, users).join(requests.select("request_id", "mode"), "request_id")
         candidates = resolved.where(F.col("user_id").isNotNull() & F.col("mode").isin(*MODES))
-        has_list = (
-            self.pool(pool, candidates.select("user_id")).where("titled")
-            .select("user_id").distinct().withColumn("listed", F.lit(True))
+        titled = self.pool(pool, candidates.select("user_id")).where("titled").select(
+            "user_id", "movie_id", "score", "titled_rank"
         )
+        return resolved, titled
+
+    @staticmethod
+    def _statuses(resolved: DataFrame, titled: DataFrame) -> DataFrame:
+        has_list = titled.where(F.col("titled_rank") == 1).select("user_id").withColumn("listed", F.lit(True))
         status = (
             F.when(F.col("user_id").isNull(), "unknown_user")
             .when(~F.coalesce(F.col("mode").isin(*MODES), F.lit(False)), "invalid_mode")
