@@ -28,16 +28,20 @@ def _col(c: str | Column) -> Column:
 
 
 def valid_id(c: str | Column) -> Column:
-    """True when the id is non-null and fits a non-negative 32-bit integer."""
+    """True when the id is non-null and fits a non-negative 32-bit integer (never NULL).
+
+    Written as plain comparisons so that the range reaches the Parquet scan as
+    pushed filters.
+    """
     c = _col(c)
-    return F.coalesce(c.isNotNull() & (c >= 0) & (c <= INT_MAX), F.lit(False))
+    return c.isNotNull() & (c >= 0) & (c <= INT_MAX)
 
 
 def valid_rating_row(user: str | Column = "user_id", movie: str | Column = "movie_id",
                      rating: str | Column = "rating") -> Column:
     """A row a factor model can learn from: both ids valid, rating present and not NaN."""
     r = _col(rating)
-    return valid_id(user) & valid_id(movie) & F.coalesce(r.isNotNull() & ~F.isnan(r), F.lit(False))
+    return valid_id(user) & valid_id(movie) & r.isNotNull() & ~F.isnan(r)
 
 
 def fit_input_reason(user: str | Column = "user_id", movie: str | Column = "movie_id",

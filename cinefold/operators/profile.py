@@ -161,13 +161,19 @@ def check_fit_inputs(ratings: DataFrame) -> DataFrame:
 
 
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
-    """Each valid (user, movie) pair's latest rating; NULL times are oldest, ties to the larger rating."""
-    latest = F.max(F.struct(
-        F.col("rated_at").isNotNull().alias("timed"), F.col("rated_at"), F.col("rating")
-    ))
-    return (
-        ratings.where(valid_rating_row())
-        .groupBy("user_id", "movie_id")
-        .agg(latest.alias("k"))
-        .select("user_id", "movie_id", "k.rating", "k.rated_at")
+    """Each valid (user, movie) pair's latest rating; NULL times are oldest, ties to the larger rating.
+
+    One shuffle on the pair; both aggregations reuse that partitioning and
+    keep fixed-width buffers, so they run as hash aggregations.
+    """
+    valid = ratings.where(valid_rating_row()).select("user_id", "movie_id", "rating", "rated_at")
+    per_time = (
+        valid.repartition("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", "rated_at")
+        .agg(F.max("rating").alias("rating"))
+    )
+    oldest = F.lit(-(2 ** 63)).cast("bigint")
+    order = F.coalesce(F.unix_micros("rated_at"), oldest)
+    return per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", order).alias("rating"), F.max("rated_at").alias("rated_at")
     )

@@ -34,8 +34,8 @@ class Recommender:
     user_factors: DataFrame
     movie_factors: DataFrame
     movies: DataFrame
-    user_block_rows: int = 4096
-    movie_block_rows: int = 8192
+    user_block_rows: int = 65536
+    movie_block_rows: int | None = None
     broadcast_bytes: int = 256 * 1024 * 1024
 
     def __post_init__(self):

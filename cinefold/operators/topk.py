@@ -47,13 +47,26 @@ class BlockPlan:
     salts: int
 
 
-def plan_blocks(spark, n_users: int, n_movies: int, rank: int, *, user_block_rows: int = 4096,
-                movie_block_rows: int = 8192, broadcast_bytes: int = 256 * 1024 * 1024) -> BlockPlan:
-    user_blocks = max(1, math.ceil(n_users / user_block_rows))
+def plan_blocks(spark, n_users: int, n_movies: int, rank: int, *, user_block_rows: int = 65536,
+                movie_block_rows: int | None = None, movie_block_bytes: int = 64 * 1024 * 1024,
+                broadcast_bytes: int = 256 * 1024 * 1024, min_user_blocks: int | None = None) -> BlockPlan:
+    """Block counts from checked row counts.
+
+    Every (user block, movie block) pair ships both blocks to one Python task,
+    so the bytes moved are about users x movies x rank x 4 x (1/user block +
+    1/movie block): blocks must be large. Movie blocks hold up to
+    ``movie_block_bytes`` of vectors (one block for most catalogues); user
+    blocks up to ``user_block_rows`` users, but at least as many blocks as the
+    session has shuffle partitions, so small inputs still use every core.
+    """
+    row_bytes = 4 * rank + 24
+    if movie_block_rows is None:
+        movie_block_rows = max(1, movie_block_bytes // row_bytes)
     movie_blocks = max(1, math.ceil(n_movies / movie_block_rows))
-    movie_bytes = n_movies * (4 * rank + 24)
-    broadcast_movies = movie_bytes <= broadcast_bytes
+    broadcast_movies = n_movies * row_bytes <= broadcast_bytes
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    floor_blocks = partitions if min_user_blocks is None else min_user_blocks
+    user_blocks = max(1, math.ceil(n_users / user_block_rows), min(floor_blocks, max(n_users, 1)))
     salts = 1 if broadcast_movies else max(1, min(user_blocks, partitions // movie_blocks))
     return BlockPlan(user_blocks, movie_blocks, broadcast_movies, salts)
 
