@@ -16,7 +16,7 @@ SPLIT_FRACTION = 0.7
 SPLIT_SEED = 9119
 FOLDS = 10
 FOLD_SEED = 7
-SETTINGS = als.FitSettings(max_iter=10, seed=9119, blocks=10)
+SETTINGS = als.FitSettings(max_iter=10, seed=9119)
 PARALLELISM = 4
 
 TUNING_SCHEMA = "rank INT, reg_param DOUBLE, mean_rmse DOUBLE, std_rmse DOUBLE, n_folds INT"
@@ -101,10 +101,18 @@ class GridSearch:
         # losing an executor does not recompute the split.
         return with_fold(self.train, self.folds, FOLD_SEED).checkpoint(eager=True)
 
+    def n_train(self) -> int:
+        if not hasattr(self, "_n_train"):
+            self._n_train = self.train.count()
+        return self._n_train
+
+    def settings_for(self, rank: int) -> als.FitSettings:
+        return self.settings.resolved(self.n_train(), rank)
+
     def results(self) -> list[dict]:
         if self._results is None:
             self._results = als.cross_validate(self.folded(), self.grid, self.folds, self.settings,
-                                               self.parallelism, self.record_root)
+                                               self.parallelism, self.record_root, self.n_train())
         return self._results
 
     def table(self) -> list[dict]:
@@ -122,7 +130,8 @@ class GridSearch:
     def refit(self, on: DataFrame | None = None) -> FactorModel:
         choice = self.best()
         data = self.train if on is None else on
-        return als.fit(data, choice["rank"], choice["reg_param"], self.settings, drop_invalid=True)
+        return als.fit(data, choice["rank"], choice["reg_param"], self.settings_for(choice["rank"]),
+                       drop_invalid=True)
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +169,7 @@ def publish(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
     search.table_frame().write.mode("overwrite").parquet(f"{model_path}/_tuning")
     saved = load_model(spark, model_path)
     report = als.evaluate(saved, search.test).first()
-    n_train = search.train.count()
+    n_train = search.n_train()
     row = (choice["rank"], float(choice["reg_param"]), choice["mean_rmse"], n_train, report["n_test"],
            report["n_scored"], report["rmse"] if report["n_scored"] else None)
     return spark.createDataFrame(
