@@ -163,17 +163,29 @@ def check_fit_inputs(ratings: DataFrame) -> DataFrame:
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """Each valid (user, movie) pair's latest rating; NULL times are oldest, ties to the larger rating.
 
-    One shuffle on the pair; both aggregations reuse that partitioning and
-    keep fixed-width buffers, so they run as hash aggregations.
+    Both aggregations keep fixed-width buffers, so they run as hash
+    aggregations combined map-side before each shuffle: exact copies of a row,
+    however many, collapse before they move.
     """
     valid = ratings.where(valid_rating_row()).select("user_id", "movie_id", "rating", "rated_at")
-    per_time = (
-        valid.repartition("user_id", "movie_id")
-        .groupBy("user_id", "movie_id", "rated_at")
-        .agg(F.max("rating").alias("rating"))
-    )
+    per_time = valid.groupBy("user_id", "movie_id", "rated_at").agg(F.max("rating").alias("rating"))
     oldest = F.lit(-(2 ** 63)).cast("bigint")
     order = F.coalesce(F.unix_micros("rated_at"), oldest)
     return per_time.groupBy("user_id", "movie_id").agg(
         F.max_by("rating", order).alias("rating"), F.max("rated_at").alias("rated_at")
     )
+
+
+def monthly_rating_summary(ratings: DataFrame) -> DataFrame:
+    """Per calendar month (UTC) of rated_at: rows, usable ratings, their mean and the share on the half-star scale.
+
+    Rows without a time fall in a NULL month.
+    """
+    month = F.date_trunc("month", F.col("rated_at"))
+    usable = _usable_rating()
+    return ratings.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(usable).alias("n_usable"),
+        F.avg(usable).alias("avg_rating"),
+        (100.0 * F.avg(on_scale("rating").cast("double"))).alias("on_scale_pct"),
+    )

@@ -49,7 +49,8 @@ class Recommender:
 
     def eligible_users(self, users: DataFrame | None = None) -> DataFrame:
         """Factor vectors of users with at least one ratings row (optionally only ``users``)."""
-        raters = self.ratings.select("user_id").where(F.col("user_id").isNotNull())
+        # Distinct first: each partition sends its distinct raters, not every rating row.
+        raters = self.ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct()
         vectors = self.user_factors.join(raters, "user_id", "left_semi")
         if users is not None:
             vectors = vectors.join(users.select("user_id").where(F.col("user_id").isNotNull()), "user_id",

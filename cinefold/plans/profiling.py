@@ -216,6 +216,21 @@ GROUP BY n.name HAVING count(*) >= 2
 """
 
 
+def monthly_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of rating time: rows, usable ratings, mean and share on the half-star scale."""
+    return profile.monthly_rating_summary(Tables(spark, tables_dir).ratings)
+
+
+MONTHLY_RATING_SUMMARY_SQL = """
+SELECT date_trunc('month', rated_at) AS month, count(*) AS n_rows,
+       count(CASE WHEN rating IS NOT NULL AND NOT isnan(rating) THEN 1 END) AS n_usable,
+       avg(CASE WHEN rating IS NOT NULL AND NOT isnan(rating) THEN rating END) AS avg_rating,
+       100.0 * avg(CASE WHEN coalesce(NOT isnan(rating) AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0),
+                                      false) THEN 1.0 ELSE 0.0 END) AS on_scale_pct
+FROM ratings GROUP BY 1
+"""
+
+
 def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_median_rating(Tables(spark, tables_dir).ratings)
 

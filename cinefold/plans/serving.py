@@ -87,6 +87,18 @@ FROM ({PREDICT_PAIRS_SQL}) p JOIN ({MOVIE_GENRES_SQL}) g ON g.movie_id = p.movie
 GROUP BY g.genre
 """
 
+def rmse_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user error of the pretrained model, to find the users it serves badly."""
+    t = Tables(spark, tables_dir)
+    return scoring.rmse_by_user(t.ratings, t.user_factors, t.movie_factors)
+
+
+RMSE_BY_USER_SQL = f"""
+SELECT user_id, count(*) AS n_scored, sqrt(avg(power(rating::DOUBLE - prediction::DOUBLE, 2))) AS rmse,
+       avg(rating::DOUBLE - prediction::DOUBLE) AS mean_error
+FROM ({PREDICT_PAIRS_SQL}) GROUP BY user_id
+"""
+
 # -- pools and lists -------------------------------------------------------------------------------
 
 SCORES_SQL = """

@@ -176,3 +176,22 @@ def test_rating_distribution_nan_and_null_groups(spark):
     rows = profile.rating_distribution(ratings).collect()
     by = {("nan" if r.rating is not None and math.isnan(r.rating) else r.rating): (r.n_rows, r.on_scale) for r in rows}
     assert by == {1.0: (1, True), "nan": (2, False), None: (1, False), 4.25: (1, False)}
+
+
+def test_consecutive_ids_are_dense_across_partitions(spark):
+    from cinefold.operators.frames import consecutive_ids
+
+    rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(7)
+    start = spark.createDataFrame([(41,)], "start BIGINT")
+    got = consecutive_ids(rows, ["k"], start, "seq").select("k", "seq").collect()
+    assert sorted((r.k, r.seq) for r in got) == [(k, 42 + k) for k in range(1000)]
+
+
+def test_versioned_replace_switches_readers(spark, scratch_dir):
+    from cinefold.sources import table_store
+
+    root = f"{scratch_dir}/table"
+    table_store.replace(spark.createDataFrame([(1,)], "x INT"), root)
+    assert [r.x for r in table_store.read_current(spark, root).collect()] == [1]
+    table_store.replace(spark.createDataFrame([(2,), (3,)], "x INT"), root)
+    assert sorted(r.x for r in table_store.read_current(spark, root).collect()) == [2, 3]

@@ -90,3 +90,15 @@ def test_shuffled_lists_draw_from_titled_pool(spark, tables):
     sizes = {r.user_id: r["count"] for r in pool.groupBy("user_id").count().collect()}
     for r in drawn.groupBy("user_id").count().collect():
         assert r["count"] == min(30, sizes[r.user_id])
+
+
+def test_unseen_lists_hold_no_rated_pair(spark, tables):
+    lists = serving.top_n_unseen(spark, tables).select("user_id", "movie_id")
+    rated = spark.read.parquet(f"{tables}/ratings.parquet").select("user_id", "movie_id")
+    assert lists.join(rated, ["user_id", "movie_id"], "left_semi").count() == 0
+    assert lists.count() > 0
+
+
+def test_request_outcomes_sum_to_the_requests(spark, tables):
+    total = spark.read.parquet(f"{tables}/requests.parquet").count()
+    assert serving.request_outcomes(spark, tables).agg(F.sum("n_requests")).first()[0] == total
