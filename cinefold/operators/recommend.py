@@ -141,30 +141,35 @@ class Recommender:
 
         Status, first that applies: unknown_user, invalid_mode (mode not exactly
         '0' or '1'), no_recommendations (empty titled pool), ok. Mode '0' lists
-        the titled pool best first; mode '1' draws from it per request. All
-        requested users are scored once, in one job, and that one pool feeds
-        both the statuses and the lists.
+        the titled pool best first; mode '1' draws from it per request. The
+        requested users are scored once, and that single pool is joined to the
+        requests once: a request whose user has no titled pool keeps one row
+        with a NULL movie, which becomes its no_recommendations answer.
         """
         resolved, titled = self._resolved_with_pool(requests, users, pool)
-        statuses = self._statuses(resolved, titled)
-        ok = statuses.where(F.col("status") == "ok")
-        best = (
-            ok.where(F.col("mode") == "0").join(titled.where(F.col("titled_rank") <= n), "user_id")
-            .withColumn("position", F.col("titled_rank"))
+        candidates = resolved.where(F.col("user_id").isNotNull() & F.col("mode").isin(*MODES))
+        joined = candidates.join(titled, "user_id", "left").withColumn(
+            "draw_key", F.xxhash64(F.lit(seed), "request_id", "movie_id")
         )
         draw = Window.partitionBy("request_id").orderBy("draw_key", "movie_id")
-        shuffled = (
-            ok.where(F.col("mode") == "1").join(titled, "user_id")
-            .withColumn("draw_key", F.xxhash64(F.lit(seed), "request_id", "movie_id"))
-            .withColumn("position", F.row_number().over(draw))
-            .where(F.col("position") <= n)
+        position = F.when(F.col("mode") == "0", F.col("titled_rank")).otherwise(F.row_number().over(draw))
+        ranked = joined.withColumn("position", position.cast("int")).where(
+            F.col("movie_id").isNull() | (F.col("position") <= n)
         )
-        listed = best.unionByName(shuffled, allowMissingColumns=True).join(self.titles(), "movie_id").select(
-            "request_id", "status", "user_id", F.col("position").cast("int").alias("position"), "movie_id",
-            "title", F.col("score").alias("predicted_rating"),
+        listed = ranked.join(self.titles(), "movie_id", "left").select(
+            "request_id",
+            F.when(F.col("movie_id").isNull(), "no_recommendations").otherwise("ok").alias("status"),
+            "user_id",
+            F.when(F.col("movie_id").isNotNull(), F.col("position")).alias("position"),
+            "movie_id",
+            "title",
+            F.col("score").alias("predicted_rating"),
         )
-        others = statuses.where(F.col("status") != "ok").select(
-            "request_id", "status", "user_id",
+        others = resolved.where(~(F.col("user_id").isNotNull() & F.coalesce(F.col("mode").isin(*MODES), F.lit(False))))
+        others = others.select(
+            "request_id",
+            F.when(F.col("user_id").isNull(), "unknown_user").otherwise("invalid_mode").alias("status"),
+            "user_id",
             F.lit(None).cast("int").alias("position"), F.lit(None).cast("bigint").alias("movie_id"),
             F.lit(None).cast("string").alias("title"), F.lit(None).cast("float").alias("predicted_rating"),
         )
@@ -225,16 +230,23 @@ def seen_in_lists(lists: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def list_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:
-    """How much of the catalogue the lists reach, and the share of the most listed movie."""
-    per_movie = lists.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    summary = per_movie.agg(
-        F.count(F.lit(1)).alias("n_recommended"),
-        F.sum("n").alias("n_rows"),
-        F.max("n").alias("n_top"),
+    """How much of the catalogue the lists reach, and the share of the most listed movie.
+
+    One rollup over the lists gives per-movie counts and the grand total
+    (with distinct users) in a single pass, so the lists are built once.
+    """
+    rolled = lists.rollup("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("users"), F.grouping_id().alias("g")
+    )
+    per_movie = F.col("g") == 0
+    summary = rolled.agg(
+        F.coalesce(F.max(F.when(~per_movie, F.col("users"))), F.lit(0)).cast("bigint").alias("n_users"),
+        F.count(F.when(per_movie, 1)).alias("n_recommended"),
+        F.sum(F.when(per_movie, F.col("n"))).alias("n_rows"),
+        F.max(F.when(per_movie, F.col("n"))).alias("n_top"),
     )
-    n_users = lists.agg(F.count_distinct("user_id").alias("n_users"))
     n_catalogue = movies.agg(F.count_distinct("movie_id").alias("n_catalogue"))
-    return side_by_side(summary, n_users, n_catalogue).select(
+    return side_by_side(summary, n_catalogue).select(
         "n_users",
         "n_recommended",
         "n_catalogue",

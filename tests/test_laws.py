@@ -102,3 +102,15 @@ def test_unseen_lists_hold_no_rated_pair(spark, tables):
 def test_request_outcomes_sum_to_the_requests(spark, tables):
     total = spark.read.parquet(f"{tables}/requests.parquet").count()
     assert serving.request_outcomes(spark, tables).agg(F.sum("n_requests")).first()[0] == total
+
+
+def test_best_first_requests_list_the_users_top_n(spark, tables):
+    answers = serving.recommend_requests(spark, tables).where("status = 'ok'")
+    modes = spark.read.parquet(f"{tables}/requests.parquet").select("request_id", "mode")
+    best = answers.join(modes, "request_id").where("mode = '0'").select(
+        "user_id", "position", "movie_id", "title", "predicted_rating").distinct()
+    top = serving.top_n(spark, tables)
+    assert best.subtract(top).count() == 0
+    assert best.count() > 0
+    per_request = answers.groupBy("request_id").agg(F.count("movie_id").alias("n"), F.max("position").alias("p"))
+    assert per_request.where("n != p OR n > 30").count() == 0
