@@ -253,3 +253,37 @@ def list_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:
         F.when(F.col("n_catalogue") > 0, 100.0 * F.col("n_recommended") / F.col("n_catalogue")).alias("coverage_pct"),
         F.when(F.col("n_rows") > 0, 100.0 * F.col("n_top") / F.col("n_rows")).alias("top_share_pct"),
     )
+
+
+def similar_movies(movie_factors: DataFrame, movies: DataFrame, k: int = 10, *, user_block_rows: int = 65536,
+                   broadcast_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """For every movie with a non-zero factor vector, the ``k`` most similar catalogued movies.
+
+    Similarity is the cosine of the two factor vectors (rounded to FLOAT);
+    ties go to the lower movie_id and a movie is never its own neighbour. The
+    blocked top-k scorer runs on unit vectors, with each movie masked out of
+    its own list.
+    """
+    from cinefold.operators.topk import plan_blocks
+
+    norm = F.sqrt(F.aggregate(F.col("features"), F.lit(0.0).cast("double"),
+                              lambda acc, v: acc + v.cast("double") * v.cast("double")))
+    unit = (
+        movie_factors.select("movie_id", "features", norm.alias("norm"))
+        .where(F.col("norm") > 0)
+        .select("movie_id", F.transform("features", lambda v: (v / F.col("norm")).cast("float")).alias("features"))
+    )
+    catalogued = movies.select("movie_id").distinct()
+    candidates = unit.join(catalogued, "movie_id", "left_semi").withColumn("titled", F.lit(True))
+    queries = unit.select(F.col("movie_id").alias("user_id"), "features",
+                          F.array(F.col("movie_id")).alias("seen"))
+    spark = movie_factors.sparkSession
+    counts = movie_factors.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
+    n, rank = int(counts[0]), int(counts[1] or 0)
+    plan = plan_blocks(spark, n, n, rank, user_block_rows=user_block_rows, broadcast_bytes=broadcast_bytes)
+    best = top_k_movies(queries, candidates, k, plan)
+    titles = catalogue_dedup(movies).select(F.col("movie_id").alias("similar_movie_id"), "title")
+    return best.select(
+        F.col("user_id").alias("movie_id"), F.col("pool_rank").alias("rank"),
+        F.col("movie_id").alias("similar_movie_id"), F.col("score").alias("similarity"),
+    ).join(titles, "similar_movie_id").select("movie_id", "rank", "similar_movie_id", "title", "similarity")

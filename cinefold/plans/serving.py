@@ -211,6 +211,12 @@ SELECT (SELECT count(DISTINCT user_id) FROM l) AS n_users,
             THEN 100.0 * (SELECT max(n) FROM c) / (SELECT count(*) FROM l) END AS top_share_pct
 """
 
+def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """"More like this": each movie's 10 most similar catalogued movies by factor cosine."""
+    t = Tables(spark, tables_dir)
+    return recommend.similar_movies(t.movie_factors, t.movies, k)
+
+
 # -- names and requests --------------------------------------------------------------------------
 
 NAME_INDEX_SQL = "SELECT name, min(user_id) AS user_id, count(*) AS n_matches FROM users WHERE name IS NOT NULL GROUP BY name"

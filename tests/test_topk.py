@@ -73,3 +73,24 @@ def test_titled_top_and_seen(spark, data, movie_rows):
     for uid, pool in want.items():
         expected = [mid for mid, _ in pool if mid in titled][:4]
         assert [mid for _, mid in sorted(got.get(uid, []))] == expected
+
+
+def test_similar_movies_match_brute_force(spark):
+    from cinefold.operators.recommend import similar_movies
+
+    rng = np.random.default_rng(9)
+    vectors = {m: (rng.integers(0, 5, 4) / 4).astype(np.float32) for m in range(1, 41)}
+    vectors[41] = np.zeros(4, np.float32)
+    factors = spark.createDataFrame([(m, v.tolist()) for m, v in vectors.items()], "movie_id BIGINT, features ARRAY<FLOAT>")
+    catalogue = spark.createDataFrame([(m, f"t{m}", None) for m in vectors if m % 4 != 0],
+                                      "movie_id BIGINT, title STRING, genres STRING")
+    got = {}
+    for r in similar_movies(factors, catalogue, 3).collect():
+        got.setdefault(r.movie_id, []).append((r.rank, r.similar_movie_id))
+    unit = {m: (v.astype(np.float64) / np.sqrt((v.astype(np.float64) ** 2).sum())).astype(np.float32)
+            for m, v in vectors.items() if np.abs(v).sum() > 0}
+    for m, u in unit.items():
+        scored = sorted((-np.float32(np.dot(u.astype(np.float64), w.astype(np.float64))), o)
+                        for o, w in unit.items() if o != m and o % 4 != 0)
+        assert [o for _, o in sorted(got[m])] == [o for _, o in scored[:3]]
+    assert 41 not in got
