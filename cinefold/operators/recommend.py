@@ -147,15 +147,19 @@ class Recommender:
         with a NULL movie, which becomes its no_recommendations answer.
         """
         resolved, titled = self._resolved_with_pool(requests, users, pool)
-        candidates = resolved.where(F.col("user_id").isNotNull() & F.col("mode").isin(*MODES))
-        joined = candidates.join(titled, "user_id", "left").withColumn(
-            "draw_key", F.xxhash64(F.lit(seed), "request_id", "movie_id")
-        )
-        draw = Window.partitionBy("request_id").orderBy("draw_key", "movie_id")
-        position = F.when(F.col("mode") == "0", F.col("titled_rank")).otherwise(F.row_number().over(draw))
-        ranked = joined.withColumn("position", position.cast("int")).where(
-            F.col("movie_id").isNull() | (F.col("position") <= n)
-        )
+        candidates = resolved.where(F.col("user_id").isNotNull() & F.col("mode").isin(*MODES)).alias("q")
+        pooled = titled.alias("p")
+        # Best-first requests need only the first n titled movies; drawn ones the whole titled pool.
+        on = (F.col("q.user_id") == F.col("p.user_id")) & (
+            (F.col("q.mode") == "1") | (F.col("p.titled_rank") <= n))
+        joined = candidates.join(pooled, on, "left").select(
+            "q.request_id", "q.mode", "q.user_id", "p.movie_id", "p.score", "p.titled_rank")
+        # One ordering serves both modes, so a plain row_number() <= n cut lets
+        # Spark limit each request's rows before the shuffle.
+        order = F.when(F.col("mode") == "0", F.col("titled_rank").cast("bigint")).otherwise(
+            F.xxhash64(F.lit(seed), "request_id", "movie_id"))
+        draw = Window.partitionBy("request_id").orderBy(order, F.col("movie_id"))
+        ranked = joined.withColumn("position", F.row_number().over(draw)).where(F.col("position") <= n)
         listed = ranked.join(self.titles(), "movie_id", "left").select(
             "request_id",
             F.when(F.col("movie_id").isNull(), "no_recommendations").otherwise("ok").alias("status"),
