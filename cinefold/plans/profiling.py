@@ -65,6 +65,7 @@ def preview_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movie_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rated movie: rows, distinct users, mean usable rating and title."""
     t = Tables(spark, tables_dir)
     return profile.movie_popularity(t.ratings, t.movies)
 
@@ -81,6 +82,7 @@ GROUP BY r.movie_id
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rating user: rows, distinct movies, mean usable rating and the span of rating times."""
     return profile.user_activity(Tables(spark, tables_dir).ratings)
 
 
@@ -93,6 +95,7 @@ FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per rating value (NULL and NaN their own groups), share and scale membership."""
     return profile.rating_distribution(Tables(spark, tables_dir).ratings)
 
 
@@ -105,6 +108,7 @@ FROM ratings GROUP BY rating
 
 
 def genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre: valid ratings, users, rated movies, mean rating and sparsity of its slice."""
     t = Tables(spark, tables_dir)
     return profile.genre_profile(t.ratings, t.movies)
 
@@ -127,6 +131,7 @@ FROM (SELECT g.genre, count(*) AS n_ratings, count(DISTINCT v.user_id) AS n_user
 
 
 def duplicate_pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user, movie) pairs held more than once, telling exact repeats from re-ratings."""
     return profile.duplicate_pair_report(Tables(spark, tables_dir).ratings)
 
 
@@ -141,6 +146,7 @@ GROUP BY user_id, movie_id HAVING sum(c) >= 2
 
 
 def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated movie ids the catalogue lacks, with their rows and distinct users."""
     t = Tables(spark, tables_dir)
     return profile.orphan_ratings(t.ratings, t.movies)
 
@@ -153,6 +159,7 @@ GROUP BY movie_id
 
 
 def check_fit_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows per first reason they would break a fit; all reasons listed."""
     return profile.check_fit_inputs(Tables(spark, tables_dir).ratings)
 
 
@@ -170,6 +177,7 @@ GROUP BY k.reason
 
 
 def latest_rating_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history reduced to each valid pair's latest rating."""
     return profile.latest_rating_per_pair(Tables(spark, tables_dir).ratings)
 
 
@@ -181,6 +189,7 @@ SELECT user_id, movie_id, rating, rated_at FROM (
 
 
 def catalogue_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalogue row per movie id with the smallest non-null title and genres."""
     return catalogue.catalogue_dedup(Tables(spark, tables_dir).movies)
 
 
@@ -190,6 +199,7 @@ SELECT movie_id, min(title) AS title, min(genres) AS genres, count(*) AS n_rows
 
 
 def catalogue_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie ids the catalogue carries more than once, with their distinct titles."""
     return catalogue.catalogue_conflicts(Tables(spark, tables_dir).movies)
 
 
@@ -202,6 +212,7 @@ FROM movies GROUP BY movie_id HAVING count(*) > 1
 
 
 def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names held by several users, the ids holding them and the id lookups pick."""
     return catalogue.name_collisions(Tables(spark, tables_dir).users)
 
 
@@ -232,12 +243,15 @@ FROM ratings GROUP BY 1
 
 
 def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie, a median rating with bounded rank error, from a mergeable quantile summary."""
     return approx.approx_median_rating(Tables(spark, tables_dir).ratings)
 
 
 def approx_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most-rated movies with their counts, in one scan."""
     return approx.approx_top_movies(Tables(spark, tables_dir).ratings, 100)
 
 
 def approx_sparsity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sparsity from HyperLogLog++ distinct counts, cheap enough for every load."""
     return approx.approx_sparsity(Tables(spark, tables_dir).ratings)

@@ -38,6 +38,7 @@ JOIN movie_factors m ON m.movie_id = v.movie_id
 
 
 def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows the pretrained model can score, and those dropped for a cold user, movie or both."""
     t = Tables(spark, tables_dir)
     return scoring.cold_start_report(t.ratings, t.user_factors, t.movie_factors)
 
@@ -70,6 +71,7 @@ FROM (SELECT v.rating, list_dot_product(u.features, m.features)::FLOAT AS p
 
 
 def rmse_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the pretrained model per genre of the scored movies."""
     t = Tables(spark, tables_dir)
     return scoring.rmse_by_genre(t.ratings, t.movies, t.user_factors, t.movie_factors)
 
