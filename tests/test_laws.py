@@ -114,3 +114,25 @@ def test_best_first_requests_list_the_users_top_n(spark, tables):
     assert best.count() > 0
     per_request = answers.groupBy("request_id").agg(F.count("movie_id").alias("n"), F.max("position").alias("p"))
     assert per_request.where("n != p OR n > 30").count() == 0
+
+
+def test_fit_als_meets_the_user_optimality_bound(spark, tables):
+    import numpy as np
+
+    vectors = training.fit_als(spark, tables).collect()
+    users = {r.id: np.asarray(r.features, np.float64) for r in vectors if r.side == "user"}
+    movies = {r.id: np.asarray(r.features, np.float64) for r in vectors if r.side == "movie"}
+    assert all((v >= 0).all() and len(v) == 10 for v in list(users.values()) + list(movies.values()))
+    rows = training.train_test_split(spark, tables).select("user_id", "movie_id", "rating").collect()
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r.user_id, []).append((r.movie_id, r.rating))
+    assert set(by_user) == set(users)
+    worst = 0.0
+    for uid, items in by_user.items():
+        y = np.stack([movies[m] for m, _ in items])
+        r = np.array([v for _, v in items])
+        x = users[uid]
+        g = y.T @ (y @ x - r) / len(items) + 0.1 * x
+        worst = max(worst, float(np.abs(np.minimum(x, g)).max()))
+    assert worst < 1e-4
