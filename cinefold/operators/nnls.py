@@ -104,3 +104,28 @@ def solve_side(rows: DataFrame, key: str, other: DataFrame, other_key: str, rank
 def factor_rank(factors: DataFrame) -> int:
     """Length of the factor vectors (one small aggregation)."""
     return int(factors.agg(F.max(F.size("features"))).first()[0])
+
+
+def alternating_sweeps(ratings: DataFrame, users: DataFrame, movies: DataFrame, sweeps: int = 5,
+                       reg_param: float = 0.1) -> tuple[DataFrame, DataFrame]:
+    """Warm-started alternating non-negative least squares.
+
+    Uses the rows whose user and movie both have a starting vector. Each sweep
+    solves every user against the current movie vectors, then every movie
+    against the new user vectors. Each half-step is checkpointed, which cuts
+    the lineage and keeps recovery after a lost executor to one half-step.
+    Returns (user vectors, movie vectors).
+    """
+    rank = factor_rank(movies)
+    rows = (
+        ratings.select("user_id", "movie_id", "rating")
+        .join(users.select("user_id"), "user_id", "left_semi")
+        .join(movies.select("movie_id"), "movie_id", "left_semi")
+        .checkpoint(eager=True)
+    )
+    movie_vectors = movies.join(rows.select("movie_id").distinct(), "movie_id", "left_semi")
+    user_vectors = users
+    for _ in range(sweeps):
+        user_vectors = solve_side(rows, "user_id", movie_vectors, "movie_id", rank, reg_param).checkpoint(eager=True)
+        movie_vectors = solve_side(rows, "movie_id", user_vectors, "user_id", rank, reg_param).checkpoint(eager=True)
+    return user_vectors, movie_vectors

@@ -268,19 +268,6 @@ def als_sweeps_from_given(spark: SparkSession, tables_dir: str, sweeps: int = 5,
                           reg_param: float = 0.1) -> DataFrame:
     """Alternating sweeps (users, then movies) starting from the pretrained vectors."""
     t = Tables(spark, tables_dir)
-    users, movies = t.user_factors, t.movie_factors
-    rank = nnls.factor_rank(movies)
-    rows = (
-        valid_ratings(t.ratings).select("user_id", "movie_id", "rating")
-        .join(users.select("user_id"), "user_id", "left_semi")
-        .join(movies.select("movie_id"), "movie_id", "left_semi")
-        .checkpoint(eager=True)
-    )
-    movie_vectors = movies.join(rows.select("movie_id").distinct(), "movie_id", "left_semi")
-    user_vectors = users
-    for _ in range(sweeps):
-        user_vectors = nnls.solve_side(rows, "user_id", movie_vectors, "movie_id", rank, reg_param).checkpoint(
-            eager=True)
-        movie_vectors = nnls.solve_side(rows, "movie_id", user_vectors, "user_id", rank, reg_param).checkpoint(
-            eager=True)
+    user_vectors, movie_vectors = nnls.alternating_sweeps(valid_ratings(t.ratings), t.user_factors, t.movie_factors,
+                                                          sweeps, reg_param)
     return FactorModel(user_vectors, movie_vectors).vectors()

@@ -44,3 +44,42 @@ def test_solve_side_minimises_each_users_objective(spark):
         a = y.T @ y + 0.1 * len(mine) * np.eye(4)
         want = _projected_gradient(a, y.T @ r)
         assert np.allclose(got[u], want, rtol=1e-3, atol=1e-5)
+
+
+def test_alternating_sweeps_match_numpy(spark):
+    from cinefold.operators.nnls import alternating_sweeps
+
+    rng = np.random.default_rng(4)
+    users = {u: (rng.integers(0, 16, 3) / 16).astype(np.float32) for u in range(10)}
+    movies = {m: (rng.integers(0, 16, 3) / 16).astype(np.float32) for m in range(8)}
+    rows = [(int(u), int(m), float(rng.integers(1, 11) / 2)) for u in range(12) for m in range(9) if rng.random() < 0.6]
+    rows += rows[:5]
+    ratings = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating FLOAT")
+    uf = spark.createDataFrame([(k, v.tolist()) for k, v in users.items()], "user_id BIGINT, features ARRAY<FLOAT>")
+    mf = spark.createDataFrame([(k, v.tolist()) for k, v in movies.items()], "movie_id BIGINT, features ARRAY<FLOAT>")
+    got_u, got_m = alternating_sweeps(ratings, uf, mf, sweeps=2, reg_param=0.1)
+    got_u = {r.user_id: np.asarray(r.features) for r in got_u.collect()}
+    got_m = {r.movie_id: np.asarray(r.features) for r in got_m.collect()}
+
+    used = [(u, m, r) for u, m, r in rows if u in users and m in movies]
+    x = {u: v.astype(np.float64) for u, v in users.items()}
+    y = {m: v.astype(np.float64) for m, v in movies.items()}
+
+    def solve(side, other):
+        out = {}
+        for key in sorted({row[side] for row in used}):
+            mine = [row for row in used if row[side] == key]
+            vecs = np.stack([other[row[1 - side]].astype(np.float32).astype(np.float64) for row in mine])
+            r = np.array([row[2] for row in mine])
+            a = vecs.T @ vecs + 0.1 * len(mine) * np.eye(3)
+            out[key] = _projected_gradient(a, vecs.T @ r).astype(np.float32)
+        return out
+
+    for _ in range(2):
+        x = solve(0, y)
+        y = solve(1, x)
+    assert set(got_u) == set(x) and set(got_m) == set(y)
+    for k in x:
+        assert np.allclose(got_u[k], x[k], rtol=1e-3, atol=1e-4)
+    for k in y:
+        assert np.allclose(got_m[k], y[k], rtol=1e-3, atol=1e-4)
