@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.operators import approx, catalogue, profile
@@ -31,13 +33,25 @@ FROM (SELECT count(*) AS n_ratings,
 
 
 def profile_ratings(spark: SparkSession, tables_dir: str, previews: dict | None = None) -> DataFrame:
-    """Sparsity figures plus the size of the enriched ratings; fills ``previews`` with 20-row samples."""
+    """Sparsity figures plus the size of the enriched ratings; logs 20-row previews of the inputs.
+
+    The previews of ratings, movies and enriched ratings (at most 20 rows
+    each) are fetched and written to the ``cinefold`` logger; pass a dict as
+    ``previews`` to get them back as DataFrames too.
+    """
     t = Tables(spark, tables_dir)
     ratings, movies = t.ratings, t.movies
+    samples = {
+        "ratings": profile.preview(ratings),
+        "movies": profile.preview(movies),
+        "enriched": profile.preview(profile.enrich_ratings(ratings, movies)),
+    }
+    log = logging.getLogger("cinefold")
+    for name, sample in samples.items():
+        rows = sample.collect()
+        log.info("preview of %s (%d rows): %s", name, len(rows), [tuple(r) for r in rows])
     if previews is not None:
-        previews["ratings"] = profile.preview(ratings)
-        previews["movies"] = profile.preview(movies)
-        previews["enriched"] = profile.preview(profile.enrich_ratings(ratings, movies))
+        previews.update(samples)
     return profile.profile_ratings(ratings, movies)
 
 

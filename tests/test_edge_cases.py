@@ -195,3 +195,18 @@ def test_versioned_replace_switches_readers(spark, scratch_dir):
     assert [r.x for r in table_store.read_current(spark, root).collect()] == [1]
     table_store.replace(spark.createDataFrame([(2,), (3,)], "x INT"), root)
     assert sorted(r.x for r in table_store.read_current(spark, root).collect()) == [2, 3]
+
+
+def test_profile_job_previews_its_inputs(spark, caplog):
+    import logging
+
+    from cinefold.plans import profiling
+    from tests.conftest import data_dir
+
+    previews = {}
+    with caplog.at_level(logging.INFO, logger="cinefold"):
+        row = profiling.profile_ratings(spark, data_dir("sf0.001"), previews).first()
+    assert row.n_enriched >= row.n_ratings
+    assert set(previews) == {"ratings", "movies", "enriched"}
+    assert all(len(df.collect()) == 20 for df in previews.values())
+    assert sum("preview of" in m for m in caplog.messages) == 3
