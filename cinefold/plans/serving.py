@@ -297,9 +297,19 @@ GROUP BY mode, status
 
 
 def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user directory plus one row per new sign-up name, under the next free ids."""
+    """The user directory plus one row per new sign-up name, under the next free ids.
+
+    The updated directory is written as a new version of the directory table
+    (readers switch to it at once) and read back.
+    """
+    from cinefold.plans.feed import dataset_key
+    from cinefold.sources import table_store
+    from cinefold.workspace import job_dir
+
     t = Tables(spark, tables_dir)
-    return register_users_op(t.users, t.signups, t.ratings)
+    root = job_dir(spark, "users_registered", dataset_key(tables_dir))
+    table_store.replace(register_users_op(t.users, t.signups, t.ratings), root)
+    return table_store.read_current(spark, root)
 
 
 REGISTER_USERS_SQL = """
