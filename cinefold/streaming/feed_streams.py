@@ -124,8 +124,9 @@ def start_event_time_counts(feed: DataFrame, out_dir: str, checkpoint: str,
     the running maximum event time, one value per epoch under
     ``out_dir/max_event``; every output is written per epoch, so replays and
     restarts give the same result. Outputs: ``late`` (late lines with the
-    watermark that dropped them) and ``partials`` (per-trigger counts and
-    rating sums per movie and window, summed by ``event_time_counts``).
+    watermark that dropped them), ``partials`` (per-trigger counts and rating
+    sums per movie and window, summed by ``event_time_counts``) and ``closed``
+    (each window appended once, when the watermark passes its end).
     """
     spark = feed.sparkSession
 
@@ -150,12 +151,42 @@ def start_event_time_counts(feed: DataFrame, out_dir: str, checkpoint: str,
         newest = lines.agg(F.max("rated_at")).first()[0]
         candidates = [v for v in (previous, newest) if v is not None]
         current = max(candidates) if candidates else None
+        if current is not None and (previous is None or current > previous):
+            _emit_closed_windows(spark, out_dir, epoch_id, previous, current)
         write_epoch(spark.createDataFrame([(current,)], "max_event TIMESTAMP"), f"{out_dir}/max_event", epoch_id)
         lines.unpersist()
 
     return _run(feed.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
+def _emit_closed_windows(spark: SparkSession, out_dir: str, epoch_id: int, previous, current) -> None:
+    """Append, once, the windows the watermark has just passed: no later line can reach them."""
+    delay = F.expr(f"INTERVAL {WATERMARK_DELAY}")
+    window_end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")
+    now_closed = window_end <= F.lit(current).cast("timestamp") - delay
+    if previous is not None:
+        now_closed = now_closed & (window_end > F.lit(previous).cast("timestamp") - delay)
+    partials = read_epochs(spark, f"{out_dir}/partials")
+    if partials is None:
+        return
+    closed = (
+        partials.where((F.col("epoch") <= epoch_id) & now_closed)
+        .groupBy("movie_id", "window_start")
+        .agg(F.sum("n_ratings").cast("bigint").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
+        .select("movie_id", "window_start", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
+    )
+    write_epoch(closed, f"{out_dir}/closed", epoch_id)
+
+
+def closed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Windows emitted as final so far, each once, with the epoch that closed it."""
+    rows = read_epochs(spark, f"{out_dir}/closed")
+    if rows is None:
+        return spark.createDataFrame([], "movie_id BIGINT, window_start TIMESTAMP, n_ratings BIGINT, "
+                                         "avg_rating DOUBLE, epoch INT")
+    return rows
+
+
 def event_time_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """movie_id, window_start, n_ratings, avg_rating over all kept lines so far."""
     partials = read_epochs(spark, f"{out_dir}/partials")
