@@ -27,10 +27,10 @@ from cinefold.llm.staging import read_table, staged
 
 END = b""
 KINDS = 1024
-CLASSES = 32
+CLASSES = 16
 ROWS = 1 << 14
 BLOCK_CHARS = 8_000_000
-STEP = 4096
+STEP = 8192
 
 
 def kind_of(word: bytes) -> int:
@@ -58,7 +58,7 @@ def to_blocks(docs: DataFrame) -> DataFrame:
                     "doc_ids": [batch["doc_id"].to_numpy()[rows]],
                     "held_out": [held],
                     "lengths": [lengths],
-                    "codes": [flat.tobytes()],
+                    "codes": [packed(flat)],
                     "words": [list(index)],
                     "kinds": [np.fromiter(map(kind_of, index), np.int32)],
                     "times": [np.bincount(flat[np.repeat(~held, lengths)], minlength=len(index))],
@@ -80,31 +80,47 @@ class Model:
 
 
 def features(kinds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hashed features of each token: the word before, the two before, the second and the third before, and a constant."""
+    """Hashed features of each token: the word before, the two before, the second and the third before. Row 0 is for all tokens."""
     place = np.arange(len(kinds)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     before = [np.where(place >= k, np.concatenate([np.zeros(k, np.int64), kinds])[: len(kinds)], 0) for k in (1, 2, 3)]
     one, two, three = before
     hashed = [one + 1, (one * KINDS + two + 1) * 2654435761 >> 7, two * 40503 + 77_777, three * 30011 + 555_555]
-    return np.stack([h % (ROWS - 1) + 1 for h in hashed] + [np.zeros_like(one)], axis=1)
+    return np.stack([(h % (ROWS - 1) + 1).astype(np.int32) for h in hashed])
 
 
 def class_log_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows].sum(axis=1)
+    logits = weights[rows[0]]
+    for feature in rows[1:]:
+        logits += weights[feature]
+    logits += weights[0]
     logits -= logits.max(axis=1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def gradient_steps(weights: np.ndarray, rows: np.ndarray, target: np.ndarray, squares: np.ndarray, rate: float = 0.3) -> None:
+def gradient_steps(weights: np.ndarray, kinds: np.ndarray, lengths: np.ndarray, classes: np.ndarray, squares: np.ndarray, rate: float = 0.3) -> None:
     """One pass of adaptive gradient steps over the given tokens; changes ``weights`` and ``squares``."""
+    rows, target = features(kinds, lengths), classes[kinds]
     for at in range(0, len(target), STEP):
-        part, wanted = rows[at : at + STEP], target[at : at + STEP]
+        part, wanted = rows[:, at : at + STEP], target[at : at + STEP]
         error = np.exp(class_log_probabilities(weights, part))
         error[np.arange(len(wanted)), wanted] -= 1
-        order = np.argsort(part, axis=None, kind="stable")
-        used, starts = np.unique(part.ravel()[order], return_index=True)
-        gradient = np.add.reduceat(error[order // part.shape[1]], starts, axis=0)
-        squares[used] += (gradient**2).mean(axis=1)
-        weights[used] -= rate * gradient / np.sqrt(squares[used] + 1e-3)[:, None]
+        gradient = np.empty((CLASSES, ROWS))
+        for k, wrong in enumerate(error.T.astype(np.float64)):
+            gradient[k] = np.bincount(part.ravel(), np.tile(wrong, len(part)), minlength=ROWS)
+            gradient[k, 0] = wrong.sum()
+        used = np.flatnonzero(gradient.any(axis=0))
+        step = gradient[:, used].T.astype(np.float32)
+        squares[used] += (step**2).mean(axis=1)
+        weights[used] -= rate * step / np.sqrt(squares[used] + np.float32(1e-3))[:, None]
+
+
+def packed(codes: np.ndarray) -> bytes:
+    """32-bit integers with their bytes sorted by weight; most high bytes are zero, so this compresses well."""
+    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(codes: bytes) -> np.ndarray:
+    return np.frombuffer(codes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def kind_pairs(blocks: DataFrame) -> np.ndarray:
@@ -129,7 +145,7 @@ def training_tokens(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarra
     """Kinds of all tokens, and lengths, of the training documents of each block."""
     for codes, kinds, lengths, held in zip(batch["codes"], batch["kinds"], batch["lengths"], batch["held_out"]):
         learns, lengths = ~np.asarray(held, bool), np.asarray(lengths, np.int64)
-        tokens = np.asarray(kinds, np.int64)[np.frombuffer(codes, np.int32)]
+        tokens = np.asarray(kinds, np.int64)[unpacked(codes)]
         yield tokens[np.repeat(learns, lengths)], lengths[learns]
 
 
@@ -163,7 +179,7 @@ def train(blocks: DataFrame, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
             own, squares, seen = start.copy(), np.zeros(ROWS, np.float32), 0
             for batch in batches:
                 for kinds, lengths in training_tokens(batch):
-                    gradient_steps(own, features(kinds, lengths), classes[kinds], squares)
+                    gradient_steps(own, kinds, lengths, classes, squares)
                     seen += len(kinds)
             if seen:
                 yield pd.DataFrame({"weights": [(own * seen).tobytes()], "seen": [seen]})
@@ -213,18 +229,18 @@ def score(docs: DataFrame) -> DataFrame:
         tokens, distinct = model.class_tokens.sum(), model.class_words.sum()
         for batch in batches:
             for row in batch.itertuples(index=False):
-                codes, lengths = np.frombuffer(row.codes, np.int32), np.asarray(row.lengths, np.int64)
+                codes, lengths = unpacked(row.codes), np.asarray(row.lengths, np.int64)
                 kinds = np.asarray(row.kinds, np.int64)
                 times = np.zeros(len(kinds))
-                times[[k["place"] for k in row.known]] = [k["times"] for k in row.known]
+                times[np.asarray(row.places, np.int64)] = row.known_times
                 own = model.classes[kinds]
                 share = np.log(times + 0.5) - np.log(model.class_tokens + 0.5 * (model.class_words + 1))[own]
                 base = np.log10((times + 0.5) / (tokens + 0.5 * (distinct + 1)))
                 rows, target = features(kinds[codes], lengths), own[codes]
-                log_class = np.concatenate([
-                    class_log_probabilities(model.weights, rows[i : i + STEP])[np.arange(len(target[i : i + STEP])), target[i : i + STEP]]
-                    for i in range(0, len(codes), STEP)
-                ])
+                log_class = np.empty(len(codes))
+                for at in range(0, len(codes), STEP):
+                    wanted = target[at : at + STEP]
+                    log_class[at : at + STEP] = class_log_probabilities(model.weights, rows[:, at : at + STEP])[np.arange(len(wanted)), wanted]
                 starts = np.cumsum(lengths) - lengths
                 yield pd.DataFrame({
                     "doc_id": row.doc_ids,
@@ -236,10 +252,10 @@ def score(docs: DataFrame) -> DataFrame:
                     "score": np.add.reduceat((log_class + share[codes]) / np.log(10), starts),
                 })
 
-    known = words.join(counts.select("words", F.col("times").alias("known_times")), "words")
-    known = known.groupBy("block").agg(F.collect_list(F.struct("place", F.col("known_times").alias("times"))).alias("known"))
+    known = words.select("block", "place", "words").join(counts.select("words", F.col("times").alias("known_times")), "words")
+    known = known.groupBy("block").agg(F.collect_list(F.struct("place", "known_times")).alias("known"))  # one entry per word of the block
     parts = blocks.select("block", "doc_ids", "held_out", "lengths", "codes", "kinds").join(known, "block", "left")
-    parts = parts.withColumn("known", F.coalesce("known", F.expr("array()").cast(known.schema["known"].dataType)))
+    parts = parts.select("*", *(F.coalesce(f"known.{c}", F.array()).alias(a) for c, a in (("place", "places"), ("known_times", "known_times")))).drop("known")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return parts.mapInPandas(each, schema)
 
