@@ -19,14 +19,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.llm.staging import read_table
+from cinefold.llm.staging import read_table, small_batches
 
 # Pre-token pattern of this family of byte-level vocabularies.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 NONE = np.iinfo(np.int64).max
 TREE_CELLS = 1 << 16  # pre-tokens merged side by side fit in a core's cache
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 300_000
 CHARS_AT_ONCE = 2_000_000
 
 
@@ -192,7 +192,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, text: str = "text", ids: str = "ids")
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             encoded = [b"".join(ids_of_pieces) for ids_of_pieces in over_pieces(shared.value, batch[text], known, bytes)]
             yield batch[others].assign(**{ids: pd.Series(encoded, batch.index, object)})
 
@@ -206,7 +206,7 @@ def decode(encoded: DataFrame, bpe: ByteBpe, ids: str = "ids", text: str = "text
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         token = shared.value.tokens.__getitem__
-        for batch in batches:
+        for batch in small_batches(batches):
             decoded = [b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())).decode("utf-8", "replace") for i in batch[ids]]
             yield batch.assign(**{text: pd.Series(decoded, batch.index, object)})
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.workspace import fresh_dir
@@ -30,3 +33,10 @@ def without_rows(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> Da
     measured size allows and shuffles the texts only otherwise.
     """
     return docs.join(dropped.select(key), key, "left_anti").select(*docs.columns)
+
+
+def small_batches(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` a few at a time, so that a task never holds what it makes of a whole Arrow batch of texts."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.llm.bpe import ByteBpe, default_vocabulary, load, over_pieces
-from cinefold.llm.staging import read_table
+from cinefold.llm.staging import read_table, small_batches
 
 
 def whole_tokens(bpe: ByteBpe) -> list[str]:
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, whole = shared.value
         known: dict[str, int] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             known.update(whole)
             counts = [sum(found) for found in over_pieces(vocabulary, batch["text"], known, lambda ids: len(ids) // 4)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": counts})
