@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ID_PATTERN = r"^[+-]?[0-9]+$"
-RATING_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-EPOCH_PATTERN = r"^[0-9]+$"
+ID_PATTERN = r"\A[+-]?[0-9]+\z"
+RATING_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+EPOCH_PATTERN = r"\A[0-9]+\z"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
-# Latest epoch second a TIMESTAMP can hold without overflowing (year 9999).
-MAX_EPOCH_SECONDS = 253402300799
+# Latest epoch second a TIMESTAMP can hold: 64-bit microseconds.
+MAX_EPOCH_SECONDS = 9223372036854
 
 
 def _text(c: str | Column) -> Column:
@@ -46,5 +46,5 @@ def parse_epoch_seconds(c: str | Column) -> Column:
     """Epoch seconds as a TIMESTAMP, or NULL when the text does not parse."""
     t = _text(c)
     digits = F.regexp_replace(t, r"^0*", "")
-    seconds = F.when(t.rlike(EPOCH_PATTERN) & (F.length(digits) <= 12), t.try_cast("decimal(20,0)").cast("bigint"))
+    seconds = F.when(t.rlike(EPOCH_PATTERN) & (F.length(digits) <= 13), t.try_cast("decimal(20,0)").cast("bigint"))
     return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))

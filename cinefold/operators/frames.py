@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.workspace import checkpoint_root
+
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Put one-row results (global aggregates) next to each other in a single row.
@@ -30,7 +32,9 @@ def consecutive_ids(df: DataFrame, order: list, start: DataFrame, name: str = "s
     """
     from pyspark.sql import Window
 
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # The sorted rows are read twice below; both readings must see the same partitions.
+    checkpoint_root(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

@@ -49,13 +49,13 @@ class Recommender:
 
     def eligible_users(self, users: DataFrame | None = None) -> DataFrame:
         """Factor vectors of users with at least one ratings row (optionally only ``users``)."""
-        # Distinct first: each partition sends its distinct raters, not every rating row.
-        raters = self.ratings.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        vectors = self.user_factors.join(raters, "user_id", "left_semi")
+        raters, vectors = self.ratings.select("user_id").where(F.col("user_id").isNotNull()), self.user_factors
         if users is not None:
-            vectors = vectors.join(users.select("user_id").where(F.col("user_id").isNotNull()), "user_id",
-                                   "left_semi")
-        return vectors
+            # Named users first: the history is then filtered in its scan instead of aggregated whole.
+            named = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+            raters, vectors = raters.join(named, "user_id", "left_semi"), vectors.join(named, "user_id", "left_semi")
+        # Distinct: each partition sends its distinct raters, not every rating row.
+        return vectors.join(raters.distinct(), "user_id", "left_semi")
 
     def scored_movies(self) -> DataFrame:
         catalogued = self.movies.select("movie_id").distinct().withColumn("titled", F.lit(True))

@@ -106,13 +106,10 @@ class GridSearch:
             self._n_train = self.train.count()
         return self._n_train
 
-    def settings_for(self, rank: int) -> als.FitSettings:
-        return self.settings.resolved(self.n_train(), rank)
-
     def results(self) -> list[dict]:
         if self._results is None:
             self._results = als.cross_validate(self.folded(), self.grid, self.folds, self.settings,
-                                               self.parallelism, self.record_root, self.n_train())
+                                               self.parallelism, self.record_root)
         return self._results
 
     def table(self) -> list[dict]:
@@ -130,7 +127,7 @@ class GridSearch:
     def refit(self, on: DataFrame | None = None) -> FactorModel:
         choice = self.best()
         data = self.train if on is None else on
-        return als.fit(data, choice["rank"], choice["reg_param"], self.settings_for(choice["rank"]),
+        return als.fit(data, choice["rank"], choice["reg_param"], self.settings,
                        drop_invalid=True)
 
 

@@ -74,8 +74,8 @@ def quarantined_feed_rows(feed: DataFrame) -> DataFrame:
 def strictly_typed_feed(feed: DataFrame) -> DataFrame:
     """Typed lines, failing the job on the first non-NULL field that does not parse.
 
-    The check runs inside the same scan as the typing (``raise_error``), so a
-    bad line aborts the job before any writer commits output.
+    The check is a filter that every line has to pass, so it also runs for a
+    count or for a few columns, and no writer commits output past a bad line.
     """
     parsed = {
         "user_id": parse_id("user_id"),
@@ -83,12 +83,12 @@ def strictly_typed_feed(feed: DataFrame) -> DataFrame:
         "rating": parse_rating("rating"),
         "rated_at": parse_epoch_seconds("rated_at"),
     }
-    cols = [F.col("line_id")]
+    passes = F.lit(True)
     for name, value in parsed.items():
         bad = F.col(name).isNotNull() & value.isNull()
         message = F.concat(
             F.lit("rating feed line "), F.col("line_id").cast("string"),
             F.lit(f": column {name} does not parse: '"), F.col(name), F.lit("'"),
         )
-        cols.append(F.when(bad, F.raise_error(message)).otherwise(value).alias(name))
-    return feed.select(*cols)
+        passes = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(passes)
+    return feed.where(passes).select("line_id", *(value.alias(name) for name, value in parsed.items()))

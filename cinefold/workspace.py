@@ -33,8 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for one job's durable state (same path on every run)."""
-    return "/".join([checkpoint_root(spark), "cinefold", *parts])
+    """A stable folder for one job's durable state: the same path in every session with this checkpoint folder.
+
+    Spark keeps a session's own checkpoints in a new folder below the configured
+    one, so job state lies beside that folder and not in it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "cinefold", *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:

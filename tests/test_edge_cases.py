@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cinefold import workspace
 from cinefold.operators import catalogue, directory, profile, recommend, scoring
 from cinefold.operators.als import fit_inputs
 from cinefold.sources import csv_files
@@ -210,3 +211,24 @@ def test_profile_job_previews_its_inputs(spark, caplog):
     assert set(previews) == {"ratings", "movies", "enriched"}
     assert all(len(df.collect()) == 20 for df in previews.values())
     assert sum("preview of" in m for m in caplog.messages) == 3
+
+
+def test_many_sign_ups_over_many_partitions_keep_every_name(spark, tables):
+    n, before = 1_000_000, spark.conf.get("spark.sql.shuffle.partitions")
+    signups = spark.range(n).select(
+        F.col("id").alias("signup_id"), F.timestamp_seconds("id").alias("signed_up_at"),
+        F.concat(F.lit("a made-up name long enough to fill several partitions "), F.col("id").cast("string")).alias("name"),
+    )
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        users = directory.register_users(tables["users"].limit(0), signups, tables["ratings"].limit(0))
+        number = F.regexp_extract("name", "([0-9]+)$", 1).cast("long")
+        in_order = F.count(F.when(F.col("user_id") == number + 1, 1))
+        assert tuple(users.agg(F.count("*"), F.countDistinct("user_id"), in_order).first()) == (n, n, n)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_job_state_keeps_its_folder_in_a_later_session(spark):
+    first, later = workspace.job_dir(spark, "models"), workspace.job_dir(spark.newSession(), "models")
+    assert first == later == spark.conf.get("spark.checkpoint.dir") + "/cinefold/models"

@@ -106,3 +106,17 @@ def test_upsert_prefers_latest_then_feed(spark):
     ).withColumn("rated_at", F.to_timestamp("rated_at"))
     got = {(r.user_id, r.movie_id): r.rating for r in latest_per_pair(history, lines).collect()}
     assert got == {(1, 1): 1.0, (2, 2): 4.0, (3, 3): 2.0}
+
+
+def test_text_must_match_to_its_end_and_late_years_parse(spark):
+    lines = [(1, 1, None, "7\n", "8", "4.5\n", "1733009686000"), (2, 1, None, "7", "8", "4", "1733009686\n")]  # made up
+    typed = typed_feed(spark.createDataFrame(lines, FEED_SCHEMA)).withColumn("seconds", F.unix_seconds("rated_at")).drop("rated_at")
+    first, second = typed.orderBy("line_id").collect()
+    assert (first.user_id, first.movie_id, first.rating, first.seconds) == (None, 8, None, 1733009686000)
+    assert second.seconds is None
+
+
+def test_strict_mode_fails_for_any_use_of_the_rows(feed):
+    for use in (lambda df: df.count(), lambda df: df.select("line_id").collect()):
+        with pytest.raises(Exception, match="does not parse"):
+            use(strictly_typed_feed(feed))
