@@ -54,7 +54,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
     )
     shared = staged(shared.where("copies > 1").select("digest", "refers_to"), "shared-payloads")
     revisits = measured.where(F.col("size") >= LEAST_SHARED_BYTES).join(shared, "digest").where("page_id <> refers_to")
-    total = measured.agg(F.sum("size")).first()[0] or 0
+    revisits = staged(revisits.select("page_id", "refers_to"), "revisits")
+    total, count = measured.agg(F.sum("size"), F.count(F.lit(1))).first()
 
     def line(name: str, *value) -> F.Column:
         return F.concat(F.lit(f"{name}: "), *(F.lit(v) if isinstance(v, str) else v.cast("string") for v in value), F.lit("\r\n"))
@@ -80,9 +81,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         block,
         F.lit("\r\n"),  # the writer ends every record with one more
     )
-    files = max(1, -(-total // archive_bytes))
-    placed = pages.select("page_id", "url", "html").repartition(files, "page_id")
-    placed.join(revisits.select("page_id", "refers_to"), "page_id", "left").select(record.alias("value")).write.option("lineSep", "\r\n").text(path)
+    # Pages stay where they are read unless the revisits are too many to broadcast.
+    archived = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(record.alias("value"))
+    per_file = max(1, archive_bytes * count // max(total or 0, 1))
+    archived.write.option("lineSep", "\r\n").option("maxRecordsPerFile", per_file).text(path)
 
 
 def records(archive: bytes) -> Iterator[dict]:
