@@ -15,12 +15,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cinefold.plans import feed, profiling, serving, training
+from cinefold.plans import feed, profiling, serving, training, upkeep
 
 
 def jobs() -> dict:
     found = {}
-    for module in (profiling, serving, feed, training):
+    for module in (profiling, serving, feed, training, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(fn)
             params = list(signature.parameters)

@@ -82,9 +82,9 @@ def pair_hash(salt: str | int, *cols: str | Column) -> Column:
 
 
 def dot(a: str | Column, b: str | Column) -> Column:
-    """Dot product of two float arrays, as FLOAT."""
+    """Dot product of two float arrays, summed as DOUBLE and rounded to FLOAT."""
     return F.aggregate(
-        F.zip_with(_col(a), _col(b), lambda x, y: x * y),
-        F.lit(0.0).cast("float"),
+        F.zip_with(_col(a), _col(b), lambda x, y: x.cast("double") * y),
+        F.lit(0.0),
         lambda acc, v: acc + v,
-    )
+    ).cast("float")

@@ -12,22 +12,19 @@ def latest_per_pair(history: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """One row per (user, movie) among valid history rows and valid feed lines: the latest.
 
     Latest means the greatest rated_at (NULL is oldest); ties prefer feed
-    lines, then the larger line_id, then the larger rating. One shuffle on the
-    pair, with map-side partial maxima.
+    lines, then the larger line_id, then the larger rating. Both aggregations
+    keep fixed-width buffers, so they hash and combine map-side instead of
+    sorting the history.
     """
     old = history.where(valid_rating_row()).select(
-        "user_id", "movie_id", "rating", "rated_at",
-        F.lit(0).alias("from_feed"), F.lit(None).cast("bigint").alias("line_id"),
+        "user_id", "movie_id", "rating", "rated_at", F.lit(None).cast("float").alias("sent"), F.lit(None).cast("bigint").alias("line_id")
     )
-    new = feed_rows.select(
-        "user_id", "movie_id", "rating", "rated_at", F.lit(1).alias("from_feed"), "line_id",
+    new = feed_rows.select("user_id", "movie_id", F.lit(None).cast("float").alias("rating"), "rated_at", F.col("rating").alias("sent"), "line_id")
+    oldest = F.lit(-(2 ** 63)).cast("bigint")
+    line_order = F.when(F.col("sent").isNotNull(), F.coalesce("line_id", oldest))
+    per_time = old.unionByName(new).groupBy("user_id", "movie_id", "rated_at").agg(
+        F.coalesce(F.max_by("sent", line_order), F.max("rating")).alias("rating")
     )
-    rank = F.struct(
-        F.col("rated_at").isNotNull().alias("timed"), "rated_at", "from_feed", "line_id", "rating"
-    )
-    return (
-        old.unionByName(new)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(rank).alias("k"))
-        .select("user_id", "movie_id", "k.rating", "k.rated_at")
+    return per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", F.coalesce(F.unix_micros("rated_at"), oldest)).alias("rating"), F.max("rated_at").alias("rated_at")
     )

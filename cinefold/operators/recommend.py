@@ -11,7 +11,7 @@ Vocabulary used throughout:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ class Recommender:
     user_block_rows: int = 65536
     movie_block_rows: int | None = None
     broadcast_bytes: int = 256 * 1024 * 1024
+    seen_per_block: int = 4_000_000
 
     def __post_init__(self):
         self.user_factors = self.user_factors.select("user_id", "features")
@@ -93,10 +94,12 @@ class Recommender:
     def top_n(self, n: int = 30, pool: int = 1000, users: DataFrame | None = None,
               exclude_seen: bool = False) -> DataFrame:
         """The first ``n`` titled pool movies per eligible user, best first."""
-        vectors = self.eligible_users(users)
+        vectors, plan = self.eligible_users(users), self.plan()
         if exclude_seen:
             vectors = vectors.join(self.seen_movies(), "user_id", "left")
-        best = top_k_movies(vectors, self.scored_movies(), pool, self.plan(), titled_top=n)
+            # A block also carries its users' seen movies, of which there are no more than rating rows.
+            plan = replace(plan, user_blocks=max(plan.user_blocks, -(-self.ratings.count() // self.seen_per_block)))
+        best = top_k_movies(vectors, self.scored_movies(), pool, plan, titled_top=n)
         return self._titled_list(best, "titled_rank")
 
     def shuffled_n(self, n: int = 30, pool: int = 1000, seed: int = 0,
@@ -233,6 +236,37 @@ def seen_in_lists(lists: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def list_hits(lists: DataFrame, new: DataFrame, n: int = 30) -> DataFrame:
+    """How well ``lists`` (user_id, position up to ``n``, movie_id) foresaw the ``new`` pairs (user_id, movie_id, rating).
+
+    Precision, recall and discounted gain are means over the users with a list
+    and a new pair; all means are NULL when there is none.
+    """
+    listed = lists.select("user_id", "movie_id", "position")
+    judged = new.join(listed.select("user_id").distinct(), "user_id", "left_semi").join(listed, ["user_id", "movie_id"], "left")
+    rating, hit = F.col("rating").cast("double"), F.col("position").isNotNull()
+    per_user = judged.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("position").alias("hits"),
+        F.coalesce(F.sum(1 / F.log2(F.col("position") + 1)), F.lit(0.0)).alias("gain"),
+        F.sum(rating).alias("ratings"),
+        F.sum(F.when(hit, rating)).alias("hit_ratings"),
+    )
+    best_gain = F.aggregate(F.sequence(F.lit(1), F.least(F.col("n"), F.lit(n)).cast("int")), F.lit(0.0),
+                            lambda total, position: total + 1 / F.log2(position + 1))
+    n_new, n_hits = F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("hits"), F.lit(0))
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        n_new.alias("n_new"),
+        n_hits.alias("n_hits"),
+        F.avg(F.col("hits") / n).alias(f"precision_at_{n}"),
+        F.avg(F.col("hits") / F.col("n")).alias(f"recall_at_{n}"),
+        F.avg(F.col("gain") / best_gain).alias(f"ndcg_at_{n}"),
+        F.try_divide(F.sum("hit_ratings"), n_hits).alias("avg_hit_rating"),
+        F.try_divide(F.sum("ratings"), n_new).alias("avg_new_rating"),
+    )
+
+
 def list_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:
     """How much of the catalogue the lists reach, and the share of the most listed movie.
 

@@ -1,10 +1,13 @@
 """Headered CSV exports of ratings, catalogue and user directory (MovieLens layout).
 
 Columns are bound by header name and renamed to the project's names; other
-columns pass through untouched. Quotes inside quoted fields are escaped by
-doubling them, so a title such as ``"Say ""Hi"", Bob"`` reads back whole.
-Typing either fails on a value that does not parse (``on_error='fail'``) or
-turns it into NULL (``on_error='null'``).
+columns pass through untouched. Text is kept character for character: quotes
+inside quoted fields are doubled, an empty field is NULL and ``""`` is empty
+text. Typing either fails on a value that does not parse (``on_error='fail'``)
+or turns it into NULL (``on_error='null'``).
+
+Titles and names may hold line breaks, so those files are read one task per
+file; ratings have none, and Spark splits their files.
 """
 
 from __future__ import annotations
@@ -12,46 +15,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RATINGS_COLUMNS = {"userId": "user_id", "movieId": "movie_id", "rating": "rating", "timestamp": "rated_at"}
-MOVIES_COLUMNS = {"movieId": "movie_id", "title": "title", "genres": "genres"}
-USERS_COLUMNS = {"id": "user_id", "name": "name"}
+COLUMNS = {
+    "ratings": {"userId": "user_id", "movieId": "movie_id", "rating": "rating", "timestamp": "rated_at"},
+    "movies": {"movieId": "movie_id", "title": "title", "genres": "genres"},
+    "users": {"id": "user_id", "name": "name"},
+}
+#: Stands for an empty field while Spark parses a file, as it would take the default, empty text, for NULL too.
+EMPTY_FIELD = "\0empty field\0"
+#: Ids are 32-bit in these exports; event times are epoch seconds, possibly with a fraction.
+TYPES = {"user_id": "int", "movie_id": "int", "rating": "float", "rated_at": "decimal(20,6)"}
 
 
-def _read(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    df = spark.read.csv(path, header=True, escape='"', mode="PERMISSIVE")
-    for src, dst in columns.items():
-        if src in df.columns and src != dst:
-            df = df.withColumnRenamed(src, dst)
-    return df
+def read_text_columns(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The export of ``table`` under the project's column names, every value still text."""
+    df = spark.read.csv(path, header=True, escape='"', nullValue=EMPTY_FIELD, multiLine=table != "ratings")
+    return df.withColumnsRenamed(COLUMNS[table])
 
 
-def _typed(df: DataFrame, types: dict[str, str], on_error: str) -> DataFrame:
+def typed(text: DataFrame, on_error: str = "fail") -> DataFrame:
+    """``text`` with ids, ratings and times typed."""
     if on_error not in ("fail", "null"):
         raise ValueError("on_error must be 'fail' or 'null'")
     out = {}
-    for name, dtype in types.items():
-        if name not in df.columns:
-            continue
-        text = F.trim(F.col(name))
-        if on_error == "null":
-            out[name] = text.try_cast(dtype)
-        else:
-            # ANSI cast raises on text that does not parse or overflows.
-            out[name] = F.expr(f"CAST(trim(`{name}`) AS {dtype})")
-    return df.withColumns(out)
+    for name in (c for c in text.columns if c in TYPES):
+        value = F.trim(F.col(name)).try_cast(TYPES[name])
+        if on_error == "fail":
+            message = F.concat(F.lit(f"column {name} does not parse: "), F.col(name))
+            value = F.when(F.col(name).isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+        if name == "rated_at":
+            value = F.timestamp_seconds(value)
+        out[name] = value.cast("bigint") if TYPES[name] == "int" else value
+    return text.withColumns(out)
 
 
 def read_ratings_csv(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
-    df = _read(spark, path, RATINGS_COLUMNS)
-    df = _typed(df, {"user_id": "int", "movie_id": "int", "rating": "float", "rated_at": "bigint"}, on_error)
-    if "rated_at" in df.columns:
-        df = df.withColumn("rated_at", F.timestamp_seconds("rated_at"))
-    return df
+    return typed(read_text_columns(spark, path, "ratings"), on_error)
 
 
 def read_movies_csv(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
-    return _typed(_read(spark, path, MOVIES_COLUMNS), {"movie_id": "int"}, on_error)
+    return typed(read_text_columns(spark, path, "movies"), on_error)
 
 
 def read_users_csv(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
-    return _typed(_read(spark, path, USERS_COLUMNS), {"user_id": "int"}, on_error)
+    return typed(read_text_columns(spark, path, "users"), on_error)
+
+
+def column_report(text: DataFrame, table: str) -> DataFrame:
+    """Per column of one export: rows, values after typing, values lost by it, and distinct values."""
+    names = list(COLUMNS[table].values())
+    before = {name: F.col(name).alias(f"text_{name}") for name in names}
+    rows = typed(text.select(*names, *before.values()), "null")
+    counts = [F.count(F.lit(1)).alias("n_rows")]
+    for name in names:
+        counts += [F.count(name).alias(f"values_{name}"), F.count(f"text_{name}").alias(f"before_{name}"),
+                   F.count_distinct(name).alias(f"distinct_{name}")]
+    entries = ", ".join(f"'{n}', values_{n}, before_{n} - values_{n}, distinct_{n}" for n in names)
+    return rows.agg(*counts).selectExpr(
+        "n_rows", f"stack({len(names)}, {entries}) AS (column_name, n_values, n_lost, n_distinct)"
+    ).select(F.lit(table).alias("table_name"), "column_name", "n_rows", "n_values", "n_lost", "n_distinct")

@@ -147,6 +147,29 @@ def test_csv_quotes_and_typing(spark, scratch_dir):
     assert rows[0].title == 'Say "Hi", Bob' and rows[0].movie_id == 30
 
 
+def test_csv_text_survives(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "movies.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write('movieId,title,genres\n1," two\r\nlines, \\ ",""\n2,,é\n')
+    rows = {r.movie_id: (r.title, r.genres) for r in csv_files.read_movies_csv(spark, path).collect()}
+    assert rows == {1: (" two\r\nlines, \\ ", ""), 2: (None, "é")}
+
+
+def test_ratings_csv(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "ratings.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("userId,movieId,rating,timestamp\n1,2,4.5,1733009686\n1,3,NaN,\nx,3,1,5\n")
+    rows = csv_files.read_ratings_csv(spark, path, "null").withColumn("rated_at", F.unix_seconds("rated_at")).collect()
+    assert [tuple(r) for r in rows[::2]] == [(1, 2, 4.5, 1733009686), (None, 3, 1.0, 5)]
+    assert rows[1].rating != rows[1].rating and rows[1].rated_at is None
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="column user_id does not parse: x"):
+            csv_files.read_ratings_csv(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_csv_bad_ids_fail_or_become_null(spark, scratch_dir):
     path = os.path.join(scratch_dir, "users.csv")
     with open(path, "w", encoding="utf-8") as out:
