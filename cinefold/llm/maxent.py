@@ -27,7 +27,7 @@ from cinefold.llm.staging import read_table, staged
 
 END = b""
 KINDS = 1024
-CLASSES = 16
+CLASSES = 32
 ROWS = 1 << 14
 BLOCK_CHARS = 8_000_000
 STEP = 8192
@@ -169,35 +169,35 @@ def train(blocks: DataFrame, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """Classes of kinds and feature weights; each round visits its share of the blocks and averages the tasks' weights."""
     context = blocks.sparkSession.sparkContext
     classes = cluster(kind_pairs(blocks))
-    weights = np.zeros((ROWS, CLASSES), np.float32)
+    state = np.zeros((ROWS, CLASSES + 1), np.float32)  # the last column sums squared gradients, so that steps of a later round are not large again
 
     for turn in range(rounds):
-        sent = context.broadcast((classes, weights))
+        sent = context.broadcast((classes, state))
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             classes, start = sent.value
-            own, squares, seen = start.copy(), np.zeros(ROWS, np.float32), 0
+            own, squares, seen = start[:, :-1].copy(), start[:, -1].copy(), 0
             for batch in batches:
                 for kinds, lengths in training_tokens(batch):
                     gradient_steps(own, kinds, lengths, classes, squares)
                     seen += len(kinds)
             if seen:
-                yield pd.DataFrame({"weights": [(own * seen).tobytes()], "seen": [seen]})
+                yield pd.DataFrame({"state": [(np.column_stack([own, squares]) * np.float32(seen)).tobytes()], "seen": [seen]})
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total, seen = np.zeros(ROWS * CLASSES, np.float32), 0
+            total, seen = np.zeros(ROWS * (CLASSES + 1), np.float32), 0
             for batch in batches:
-                for part in batch["weights"]:
+                for part in batch["state"]:
                     total += np.frombuffer(part, np.float32)
                 seen += int(batch["seen"].sum())
-            yield pd.DataFrame({"weights": [total.tobytes()], "seen": [seen]})
+            yield pd.DataFrame({"state": [total.tobytes()], "seen": [seen]})
 
-        schema = "weights binary, seen long"
+        schema = "state binary, seen long"
         share = blocks.where(F.pmod(F.xxhash64("block"), F.lit(rounds)) == turn).select("codes", "kinds", "lengths", "held_out")
         sums = share.mapInPandas(learn, schema).repartition(8).mapInPandas(add, schema).collect()  # eight rows
         if seen := sum(row["seen"] for row in sums):
-            weights = (sum(np.frombuffer(row["weights"], np.float32) for row in sums) / seen).reshape(ROWS, CLASSES).astype(np.float32)
-    return classes, weights
+            state = (sum(np.frombuffer(row["state"], np.float32) for row in sums) / seen).reshape(ROWS, CLASSES + 1).astype(np.float32)
+    return classes, state[:, :-1].copy()
 
 
 def score(docs: DataFrame) -> DataFrame:

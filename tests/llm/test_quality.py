@@ -49,6 +49,13 @@ def test_repeated_words():
     assert decision_lists.repeated_words(words[:4]) == 0
 
 
+def test_words_with_their_own_followers_have_their_own_classes():
+    pairs = np.zeros((maxent.KINDS, maxent.KINDS))
+    ring = np.arange(1, 25)
+    pairs[ring, np.roll(ring, -1)] = 100
+    assert len(set(maxent.cluster(pairs)[ring])) == len(ring)
+
+
 def test_scores_by_definition_and_better_than_counts_on_held_out_text(spark):
     rng = np.random.default_rng(4)
     words = ["the", "river", "runs", "past", "old", "houses", "and", "people", "watch", "it", "every", "morning"]
