@@ -1,10 +1,9 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found by hashes of their words.
 
-A suffix is kept only where the hash of the next 16 words is the smallest of 35 in
-a row, so any two copies of a passage of 50 words keep the same suffixes. Suffixes
-whose 16 words occur once are discarded. The others are sorted by what follows
-them; each is compared with its neighbours, and the match is extended word by word
-to the right and to the left.
+Of every 50 words in a row, the 16 with the smallest hash are the seed, so copies
+of a passage have the same seeds. Where a seed occurs in more than one document,
+all runs of 50 words around it are compared by hash with those of every other
+document; the runs that recur are joined to passages of any length.
 """
 
 from __future__ import annotations
@@ -18,128 +17,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cinefold.llm.staging import read_table, staged
+from cinefold.llm.staging import read_table, small_batches, staged
 
 SEED_WORDS = 16
-SUFFIX = "right string, left string, doc_id long, at int, first_id long"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").split()
+def word_hashes(text: str | None) -> np.ndarray:
+    words = (text or "").encode("utf-8", "replace").split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def minimisers(words: list[bytes], least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes and the hashes of their first words."""
-    if len(words) < least_words:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes, step = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), 1
-    while step < SEED_WORDS:
+def run_hashes(hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """Hashes of every ``n_words`` words in a row, from those of the single words."""
+    covered = 1
+    while covered < n_words:
+        step = min(covered, n_words - covered)
         hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + (hashes[step:] ^ (hashes[step:] >> np.uint64(29)))
-        step *= 2
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, least_words - SEED_WORDS + 1)
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return places, hashes[places]
-
-
-def shared_words(a: str, b: str) -> int:
-    """How many words two space-joined contexts have in common at their start."""
-    if a == b:
-        return a.count(" ") + 1 if a else 0
-    n = 0
-    for x, y in zip(a.split(" "), b.split(" ")):
-        if x != y or not x:
-            break
-        n += 1
-    return n
-
-
-def extend(rows: list[tuple], least_words: int, found: set[tuple[int, int, int]]) -> None:
-    """Compare every row with the nearest one before it from another document; add (row, words to the left, to the right)."""
-    last = other = None
-    for i, row in rows:
-        if last is not None and last[1][2] != row[2]:
-            other = last
-        if other is not None:
-            j, near = other
-            right, left = shared_words(row[0], near[0]), shared_words(row[1], near[1])
-            if right + left >= least_words:
-                found.update(((i, left, right), (j, left, right)))
-        last = (i, row)
-
-
-def compare_neighbours(least_words: int, keep_ends: bool):
-    """A task that reads sorted suffixes and returns matched spans; with ``keep_ends`` also its first and last suffix."""
-
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried: list[tuple] = []
-        first = None
-        for batch in batches:
-            rows = carried + list(batch.itertuples(index=False, name=None))
-            if not rows:
-                continue
-            first = first or rows[0]
-            found: set[tuple[int, int, int]] = set()
-            numbered = list(enumerate(rows))
-            extend(numbered, least_words, found)
-            extend(numbered[::-1], least_words, found)
-            spans = [(None, None, rows[i][2], rows[i][3] - left, rows[i][4], rows[i][3] + right) for i, left, right in found]
-            yield pd.DataFrame(spans, columns=["right", "left", "doc_id", "at", "first_id", "stop"])
-            before = next((r for r in reversed(rows) if r[2] != rows[-1][2]), None)
-            carried = [r for r in (before, rows[-1]) if r]
-        if keep_ends and first:
-            yield pd.DataFrame([(*row, -1) for row in (first, carried[-1])], columns=["right", "left", "doc_id", "at", "first_id", "stop"])
-
-    return each
+        covered += step
+    return ((hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+
+def seeds_of_runs(hashes: np.ndarray, least_words: int) -> np.ndarray:
+    """The seed of every ``least_words`` words in a row."""
+    if len(hashes) < least_words:
+        return np.empty(0, np.int64)
+    return np.lib.stride_tricks.sliding_window_view(run_hashes(hashes, SEED_WORDS), least_words - SEED_WORDS + 1).min(axis=1)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Passages of at least ``least_words`` words that a document shares with another one.
 
     Returns one row per passage: doc_id, start_word, n_words and first_doc_id, the
-    smallest doc_id in which its words were found; passages with another first
-    document than their own are copies. Words are runs of anything but ASCII white
-    space. Texts shorter than a passage, null texts and rows without a doc_id have
-    none. Overlapping matches of a document are joined.
+    smallest doc_id that holds each ``least_words`` words of it; passages with
+    another first document than their own are copies. Overlapping matches of a
+    document with the same first document are joined, others are rows of their own
+    and may overlap. Words are runs of anything but ASCII white space. Texts shorter
+    than a passage, null texts and rows without a doc_id have none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            kept = [minimisers(words_of(text), least_words) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "at": [p.astype(np.int32) for p, _ in kept], "seed": [h.view(np.int64) for _, h in kept]})
-
-    kept = staged(docs.mapInPandas(sample, "doc_id long, at array<int>, seed array<long>"), "suffixes")
-    suffixes = kept.select("doc_id", F.explode(F.arrays_zip("at", "seed")).alias("s")).select("doc_id", "s.at", "s.seed")
-    seeds = suffixes.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    seeds = staged(seeds.where("first_id < last_id").select("seed", "first_id"), "repeated-seeds")
-    places = suffixes.join(seeds, "seed").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "first_id"))).alias("places"))
-
-    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["places"]):
-                words, rows = text.encode("utf-8", "replace").split(), []
-                for place in found:
-                    at = place["at"]
-                    right, left = words[at : at + least_words], words[max(0, at - least_words) : at][::-1]
-                    rows.append((b" ".join(right).decode(), b" ".join(left).decode(), doc_id, at, place["first_id"]))
-                yield pd.DataFrame(rows, columns=["right", "left", "doc_id", "at", "first_id"])
-
-    array = docs.join(staged(places, "suffix-places"), "doc_id").mapInPandas(contexts, SUFFIX)
-    order = ["right", "left", "doc_id", "at"]
-    spans = array.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare_neighbours(least_words, True), SUFFIX + ", stop int")
-    spans = staged(spans, "matched-suffixes")
-    ends = spans.where("stop < 0").drop("stop").coalesce(1).sortWithinPartitions(*order)  # two rows per task
-    spans = spans.where("stop >= 0").union(ends.mapInPandas(compare_neighbours(least_words, False), SUFFIX + ", stop int"))
-    earlier = Window.partitionBy("doc_id").orderBy("at", "stop")
+        for batch in small_batches(batches):
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "seed": [np.unique(seeds_of_runs(word_hashes(text), least_words)) for text in batch["text"]]})
+
+    seeds = staged(docs.mapInPandas(sample, "doc_id long, seed array<long>"), "seeds").select("doc_id", F.explode("seed").alias("seed"))
+    repeated = seeds.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    repeated = staged(repeated.where("first_id < last_id").select("seed"), "repeated-seeds")
+    shared = staged(seeds.join(repeated, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "document-seeds")
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in small_batches(batches):
+            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["seeds"]):
+                hashes = word_hashes(text)
+                at = np.flatnonzero(np.isin(seeds_of_runs(hashes, least_words), found))
+                if len(at):
+                    run = run_hashes(hashes, least_words)[at]
+                    opens = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (np.diff(at) > 1)])  # one word over and over is one row
+                    closes = np.r_[opens[1:], len(at)] - 1
+                    yield pd.DataFrame({"run": run[opens], "doc_id": doc_id, "at": at[opens], "stop": at[closes] + least_words})
+
+    found = staged(docs.join(shared, "doc_id").mapInPandas(runs, "run long, doc_id long, at int, stop int"), "runs")
+    firsts = found.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    spans = found.join(staged(firsts.where("first_id < last_id").select("run", "first_id"), "repeated-runs"), "run")
+    earlier = Window.partitionBy("doc_id", "first_id").orderBy("at", "stop")
     opens = F.coalesce(F.col("at") > F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     return (
         spans.select("doc_id", "at", "stop", "first_id")
         .withColumn("opens", opens.cast("int"))
         .withColumn("passage", F.sum("opens").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "passage")
-        .agg(F.min("at").alias("start_word"), (F.max("stop") - F.min("at")).alias("n_words"), F.min("first_id").alias("first_doc_id"))
-        .drop("passage")
+        .groupBy("doc_id", "first_id", "passage")
+        .agg(F.min("at").alias("start_word"), (F.max("stop") - F.min("at")).alias("n_words"))
+        .select("doc_id", "start_word", "n_words", F.col("first_id").alias("first_doc_id"))
     )
 
 

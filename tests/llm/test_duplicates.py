@@ -59,3 +59,20 @@ def test_repeated_passages(documents):
     found = {r.doc_id: (r.start_word, r.n_words, r.first_doc_id) for r in rows}
     assert found == {1: (0, 120, 1), 2: (0, 120, 1), 3: (0, 120, 1), 8: (30, 60, 8), 9: (30, 60, 8)}
     assert suffix_dedup.repeated_passages(documents.limit(0)).count() == 0
+
+
+def passages(spark, texts):
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    return sorted(map(tuple, suffix_dedup.repeated_passages(docs).collect()))
+
+
+def made_up(name, n):
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+def test_passage_that_ends_in_a_line_of_hundreds_of_documents(spark):
+    line = made_up("line", 40)
+    texts = {i: f"{made_up(f'a{i}_', 30)} {line} {made_up(f'b{i}_', 30)}" for i in range(400)}
+    for i in (100, 300):
+        texts[i] = f"{made_up(f'a{i}_', 30)} {made_up('shared', 15)} {line} {made_up(f'b{i}_', 30)}"
+    assert passages(spark, texts) == [(100, 30, 55, 100), (300, 30, 55, 100)]
