@@ -76,3 +76,10 @@ def test_passage_that_ends_in_a_line_of_hundreds_of_documents(spark):
     for i in (100, 300):
         texts[i] = f"{made_up(f'a{i}_', 30)} {made_up('shared', 15)} {line} {made_up(f'b{i}_', 30)}"
     assert passages(spark, texts) == [(100, 30, 55, 100), (300, 30, 55, 100)]
+
+
+def test_first_document_holds_the_whole_passage(spark):
+    a, b, line = made_up("a", 60), made_up("b", 60), made_up("line", 20)
+    shared = f"{made_up('c', 20)} {line} {made_up('d', 20)}"
+    texts = {1: a, 2: b, 3: f"{made_up('e', 40)} {line} {made_up('f', 40)}", 5: f"{a} {b}", 100: shared, 200: shared}
+    assert passages(spark, texts) == [(1, 0, 60, 1), (2, 0, 60, 2), (5, 0, 60, 1), (5, 60, 60, 2), (100, 0, 60, 100), (200, 0, 60, 100)]
