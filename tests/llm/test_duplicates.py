@@ -83,3 +83,8 @@ def test_first_document_holds_the_whole_passage(spark):
     shared = f"{made_up('c', 20)} {line} {made_up('d', 20)}"
     texts = {1: a, 2: b, 3: f"{made_up('e', 40)} {line} {made_up('f', 40)}", 5: f"{a} {b}", 100: shared, 200: shared}
     assert passages(spark, texts) == [(1, 0, 60, 1), (2, 0, 60, 2), (5, 0, 60, 1), (5, 60, 60, 2), (100, 0, 60, 100), (200, 0, 60, 100)]
+
+
+def test_long_texts_of_one_repeated_word(spark):
+    text = "then " + "And " * 50_000 + "then"
+    assert passages(spark, {1: text, 2: text}) == [(1, 0, 50_002, 1), (2, 0, 50_002, 1)]
