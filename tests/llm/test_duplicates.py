@@ -73,9 +73,10 @@ def made_up(name, n):
 def test_passage_that_ends_in_a_line_of_hundreds_of_documents(spark):
     line = made_up("line", 40)
     texts = {i: f"{made_up(f'a{i}_', 30)} {line} {made_up(f'b{i}_', 30)}" for i in range(400)}
-    for i in (100, 300):
-        texts[i] = f"{made_up(f'a{i}_', 30)} {made_up('shared', 15)} {line} {made_up(f'b{i}_', 30)}"
-    assert passages(spark, texts) == [(100, 30, 55, 100), (300, 30, 55, 100)]
+    pairs = [(i, i % 200) for i in (*range(100, 120), *range(300, 320))]
+    for i, first in pairs:
+        texts[i] = f"{made_up(f'a{i}_', 30)} {made_up(f'shared{first}_', 15)} {line} {made_up(f'b{i}_', 30)}"
+    assert passages(spark, texts) == [(i, 30, 55, first) for i, first in pairs]
 
 
 def test_first_document_holds_the_whole_passage(spark):
