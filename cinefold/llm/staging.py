@@ -14,16 +14,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared job area and read it back.
+class Stage:
+    """``df`` written to a new folder in the shared job area and read back as ``rows``.
 
     This cuts the lineage, so a lost executor costs only its own tasks, and it
     forgets how the rows were partitioned: a later join shuffles both sides
     itself, which lets adaptive execution split the partition of a hot key.
     """
-    path = fresh_dir(df.sparkSession, "staged", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __init__(self, df: DataFrame, name: str):
+        self.path = fresh_dir(df.sparkSession, "staged", name)
+        df.write.parquet(self.path)
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(self.path)
+
+    def discard(self) -> None:
+        """Remove the folder, once nothing reads ``rows`` any more."""
+        spark = self.rows.sparkSession
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder and read back; see :class:`Stage`. The folder stays, as results may read it later."""
+    return Stage(df, name).rows
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
