@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.llm.staging import read_table, small_batches
+from cinefold.llm.staging import new_name, read_table, small_batches
 
 # Pre-token pattern of this family of byte-level vocabularies.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -185,9 +185,10 @@ def encode(docs: DataFrame, bpe: ByteBpe, text: str = "text", ids: str = "ids")
     """``docs`` with ``text`` replaced by ``ids``: the token ids as little-endian unsigned 32-bit integers (binary).
 
     Special tokens written out in a text become that token. Null and empty texts have no ids.
+    A column already named like ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
-    others = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c not in (text, ids)]
     schema = docs.select(*others, F.lit(b"").alias(ids)).schema
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -226,12 +227,15 @@ def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | Non
 
 
 def tokenised(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """The training form of ``docs``: the ids in place of the text, their number, and whether they decode to the text exactly."""
-    bpe = load(vocabulary or default_vocabulary())
-    encoded = encode(docs.withColumn("text_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)), bpe)
+    """The training form of ``docs``: the ids in place of the text, their number, and whether they decode to the text exactly.
+
+    These columns, ids, n_tokens and exact, replace those of ``docs`` so named.
+    """
+    bpe, digest = load(vocabulary or default_vocabulary()), new_name(docs.columns, "text_digest")
+    encoded = encode(docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)), bpe)
     return decode(encoded, bpe).select(
-        *(c for c in docs.columns if c != "text"),
+        *(c for c in docs.columns if c not in ("text", "ids", "n_tokens", "exact")),
         "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        (F.sha2(F.col("text").cast("binary"), 256) == F.col("text_digest")).alias("exact"),
+        (F.sha2(F.col("text").cast("binary"), 256) == F.col(digest)).alias("exact"),
     )

@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefold.llm.staging import read_table, staged, without_rows
-from cinefold.workspace import fresh_dir, path_exists
+from cinefold.llm.staging import one_row_each, read_table, staged
+from cinefold.workspace import fresh_dir, path_exists, read_text, write_text
 
+BUCKETS_FILE = "_buckets"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -29,26 +30,26 @@ class DigestIndex:
     """A table of every text digest seen so far and the document that holds it.
 
     ``path`` is a folder in shared storage; an index found there is continued,
-    also by a later session. ``buckets`` is fixed when the index is created: give
-    about one per 100 MB of digests expected.
+    also by a later session. ``buckets`` counts for a new index only, which stores it:
+    give about one per 100 MB of digests expected.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.spark, self.path, self.buckets = spark, path, buckets
+        self.spark, self.path = spark, path
         self.table = f"digest_index_{uuid.uuid4().hex}"
-        if path_exists(spark, path):
-            self._register()
-
-    def _register(self) -> None:
-        self.spark.sql(
+        stored = read_text(spark, f"{path}/{BUCKETS_FILE}")
+        if stored is None:
+            if path_exists(spark, path):
+                raise ValueError(f"{path} is not a digest index")
+            write_text(spark, f"{path}/{BUCKETS_FILE}", str(buckets))
+        self.buckets = int(stored or buckets)
+        spark.sql(
             f"CREATE TABLE {self.table} (digest STRING, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.path}'"
         )
 
     def rows(self) -> DataFrame:
-        if self.spark.catalog.tableExists(self.table):
-            return self.spark.table(self.table)
-        return self.spark.range(0).select(F.lit("").alias("digest"), F.col("id").alias("keep_id"))
+        return self.spark.table(self.table)
 
     def append(self, fresh: DataFrame) -> None:
         (
@@ -99,9 +100,9 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text."""
+    """``docs`` with one row for each distinct text, that with the smallest doc_id; doc_ids may repeat or be null."""
     index = DigestIndex(docs.sparkSession, fresh_dir(docs.sparkSession, "digest-index"))
-    return without_rows(docs, deduplicate(docs, index).where("not kept"))
+    return one_row_each(docs, lambda rows: deduplicate(rows, index).withColumnRenamed("keep_id", "group"), "texts")
 
 
 EXACT_COPIES_SQL = r"""

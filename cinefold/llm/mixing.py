@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cinefold.llm.staging import read_table, staged
+from cinefold.llm.staging import new_name, read_table, staged
 
 BLOCKS = 64
 PROBES = 16
@@ -92,25 +92,22 @@ def mix(docs: DataFrame, seed: int = 17, **limits: float) -> DataFrame:
     Sorting by (pass, position) gives the training order: within a pass the blocks
     of all sources are permuted, and the documents within each block. Rows without a
     source are a source of their own, texts without words are read once per pass of
-    their block. ``limits`` are those of :func:`plan_passes`.
+    their block. If ``docs`` has a column of one of these names, the new one ends in an
+    underscore. ``limits`` are those of :func:`plan_passes`.
     """
-    placed = docs.withColumn("_place", F.struct(
+    place, passes, weight, number = (new_name(docs.columns, f"mix_{name}") for name in ("place", "passes", "weight", "pass"))
+    placed = docs.withColumn(place, F.struct(
         F.coalesce("source", F.lit("")).alias("source"), F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).cast("int").alias("block")
     ))
-    tokens = placed.select("_place.source", "_place.block", token_count().alias("tokens"))
+    tokens = placed.select(f"{place}.source", f"{place}.block", token_count().alias("tokens"))
     plan = plan_passes(tokens, seed=seed, **limits)
-    plan = staged(plan.select(F.struct("source", "block").alias("_place"), "passes", F.col("weight").alias("_weight")), "mix-plan")
-    read = placed.join(plan, "_place").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
+    plan = staged(plan.select(F.struct("source", "block").alias(place), F.col("passes").alias(passes), F.col("weight").alias(weight)), "mix-plan")
+    read = placed.join(plan, place).where(F.col(passes) > 0).withColumn(number, F.explode(F.sequence(F.lit(1), F.col(passes))))
     position = F.struct(
-        F.xxhash64(F.lit(seed), "_pass", "_place").alias("block_order"), F.xxhash64(F.lit(seed), "_pass", "doc_id").alias("document_order")
-    )
-    return read.where("passes > 0").select(
-        *(read[c] for c in docs.columns),
-        F.col("_pass").alias("pass"),
-        F.col("_place.block").alias("block"),
-        position.alias("position"),
-        F.col("_weight").alias("weight"),
+        F.xxhash64(F.lit(seed), number, place).alias("block_order"), F.xxhash64(F.lit(seed), number, "doc_id").alias("document_order")
     )
+    added = {"pass": F.col(number), "block": F.col(f"{place}.block"), "position": position, "weight": F.col(weight)}
+    return read.select(*docs.columns, *(value.alias(new_name(docs.columns, name)) for name, value in added.items()))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

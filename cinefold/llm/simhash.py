@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.llm.components import connected_components, join_roots
-from cinefold.llm.staging import read_table, staged, without_rows
+from cinefold.llm.staging import one_row_each, read_table, staged
 
 TILE_ROWS = 1 << 17
 CELLS = 1 << 22
@@ -136,5 +136,9 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document, the one with the smallest doc_id, of each near-duplicate group."""
-    return without_rows(docs, near_duplicates(docs, shingle_words, radius).where("doc_id <> component_id"))
+    """``docs`` with one row, that with the smallest doc_id, of each near-duplicate group; doc_ids may repeat or be null."""
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return near_duplicates(rows, shingle_words, radius).withColumnRenamed("component_id", "group")
+
+    return one_row_each(docs, grouped, "near-texts")

@@ -19,6 +19,21 @@ def test_exact_copies_and_a_second_batch(spark, documents):
     assert {r.doc_id: (r.keep_id, r.kept) for r in again} == {0: (0, True), 70: (4, False)}
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    rows = [(1, "same"), (1, "same"), (2, "same"), (2, "only here"), (None, "same"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, row int")
+    for drop in (exact_dedup.drop_exact_copies, simhash.drop_near_copies):
+        assert sorted((r.text, r.doc_id) for r in drop(docs).collect()) == [("no id", None), ("only here", 2), ("same", 1)]
+
+
+def test_index_opened_with_another_bucket_count(spark):
+    path = fresh_dir(spark, "digest-index")
+    batch = spark.range(300).selectExpr("id as doc_id", "cast(id as string) as text")
+    assert exact_dedup.deduplicate(batch, exact_dedup.DigestIndex(spark, path, 4)).where("kept").count() == 300
+    copies = batch.selectExpr("doc_id + 1000 as doc_id", "text")
+    assert exact_dedup.deduplicate(copies, exact_dedup.DigestIndex(spark, path, 16)).where("kept").count() == 0
+
+
 def test_fingerprint_by_definition():
     text = "One two THREE four five six\nseven  two three four"
     words = text.lower().split()

@@ -33,6 +33,9 @@ def test_classifier_drops_spoilt_texts_only(corpus, documents):
     rows = kneser_ney.classify(corpus, trusted).collect()
     assert {r.doc_id for r in rows if not r.kept} == set(range(0, 300, 5))
     assert kneser_ney.classify(documents, trusted.limit(0)).where("kept").count() == documents.count()
+    one_id = corpus.withColumn("doc_id", F.when(F.col("doc_id") < 200, F.col("doc_id")))
+    stays = kneser_ney.drop_low_quality(one_id, trusted).collect()
+    assert len(stays) == 240 and not any("***" in r.text for r in stays)
 
 
 def test_learned_rules_find_spoilt_texts(corpus, documents):
@@ -90,3 +93,7 @@ def test_mix_meets_its_limits(corpus, documents):
     assert by_source["s3"] == have["s3"] and all(by_source[s] > 1.3 * have[s] for s in ("s0", "s1", "s2"))
     assert mixing.mix(documents).select("doc_id").distinct().count() == documents.select("doc_id").distinct().count()
     assert mixing.mix(documents.limit(0)).count() == 0
+    clashing = documents.selectExpr("*", "1 as weight", "2 as pass", "3 as passes", "4 as block", "5 as mix_place")
+    mixed = mixing.mix(clashing)
+    assert mixed.columns == [*clashing.columns, "pass_", "block_", "position", "weight_"]
+    assert {(r.weight, r["pass"], r.block) for r in mixed.collect()} == {(1, 2, 4)}

@@ -24,6 +24,9 @@ def test_round_trip_and_counts(documents, vocabulary):
     assert encoded.columns == ["doc_id", "lang", "source", "kept", "ids"]
     texts = sorted((r.doc_id or 0, r.text or "") for r in documents.collect())
     assert sorted((r.doc_id or 0, r.text) for r in bpe.decode(encoded, vocabulary).collect()) == texts
+    clashing = documents.selectExpr("*", "1 as ids", "2 as n_tokens", "3 as exact", "4 as text_digest")
+    rows = bpe.tokenised(clashing).collect()
+    assert all(r.exact and r.text_digest == 4 and r.n_tokens * 4 == len(r.ids) for r in rows) and len(rows) == documents.count()
     lengths = sorted((r.doc_id or 0, len(r.ids) // 4) for r in encoded.collect())
     counts = token_counts.count_tokens(documents, vocabulary).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in counts) == lengths
