@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from cinefold.functions.columns import valid_rating_row
 
 
-def latest_per_pair(history: DataFrame, feed_rows: DataFrame) -> DataFrame:
+def latest_per_pair(history: DataFrame, feed_rows: DataFrame, user_partitions: int | None = None) -> DataFrame:
     """One row per (user, movie) among valid history rows and valid feed lines: the latest.
 
     Latest means the greatest rated_at (NULL is oldest); ties prefer feed
     lines, then the larger line_id, then the larger rating. Both aggregations
     keep fixed-width buffers, so they hash and combine map-side instead of
-    sorting the history.
+    sorting the history. With ``user_partitions`` the result is partitioned by user_id
+    into that many, in place of the second aggregation's own shuffle.
     """
     old = history.where(valid_rating_row()).select(
         "user_id", "movie_id", "rating", "rated_at", F.lit(None).cast("float").alias("sent"), F.lit(None).cast("bigint").alias("line_id")
@@ -25,6 +26,8 @@ def latest_per_pair(history: DataFrame, feed_rows: DataFrame) -> DataFrame:
     per_time = old.unionByName(new).groupBy("user_id", "movie_id", "rated_at").agg(
         F.coalesce(F.max_by("sent", line_order), F.max("rating")).alias("rating")
     )
+    if user_partitions:
+        per_time = per_time.repartition(user_partitions, "user_id")
     return per_time.groupBy("user_id", "movie_id").agg(
         F.max_by("rating", F.coalesce(F.unix_micros("rated_at"), oldest)).alias("rating"), F.max("rated_at").alias("rated_at")
     )

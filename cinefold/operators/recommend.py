@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cinefold.operators.catalogue import catalogue_dedup, resolve_names
 from cinefold.operators.frames import side_by_side
+from cinefold.operators.popular import popular_unseen
 from cinefold.operators.topk import BlockPlan, plan_blocks, top_k_movies
 
 LIST_COLUMNS = ["user_id", "position", "movie_id", "title", "predicted_rating"]
@@ -267,6 +268,16 @@ def list_hits(lists: DataFrame, new: DataFrame, n: int = 30) -> DataFrame:
     )
 
 
+def lists_for_everyone(recommender: Recommender, users: DataFrame, n: int = 30, pool: int = 1000) -> DataFrame:
+    """``n`` unseen titled movies for each of ``users``: by the model ('personal') where it gives any, else the most rated ('popular')."""
+    personal = recommender.top_n(n, pool, users=users, exclude_seen=True).checkpoint()
+    others = users.join(personal.select("user_id").distinct(), "user_id", "left_anti")
+    popular = popular_unseen(others, recommender.ratings, recommender.movies, n).join(recommender.titles(), "movie_id")
+    columns = ["user_id", "position", "basis", "movie_id", "title", "predicted_rating"]
+    return personal.withColumn("basis", F.lit("personal")).select(columns).union(
+        popular.withColumns({"basis": F.lit("popular"), "predicted_rating": F.lit(None).cast("float")}).select(columns))
+
+
 def list_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:
     """How much of the catalogue the lists reach, and the share of the most listed movie.
 
@@ -302,8 +313,6 @@ def similar_movies(movie_factors: DataFrame, movies: DataFrame, k: int = 10, *,
     blocked top-k scorer runs on unit vectors, with each movie masked out of
     its own list.
     """
-    from cinefold.operators.topk import plan_blocks
-
     norm = F.sqrt(F.aggregate(F.col("features"), F.lit(0.0).cast("double"),
                               lambda acc, v: acc + v.cast("double") * v.cast("double")))
     unit = (

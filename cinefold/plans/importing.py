@@ -6,18 +6,21 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinefold.sources import csv_files, table_store
+from cinefold.sources import csv_files
+from cinefold.sources.datasets import Dataset
 
 
 def import_csv_exports(spark: SparkSession, exports: dict[str, str], root: str) -> DataFrame:
-    """Type the exports (paths of 'ratings', 'movies' and 'users') and make them the current tables below ``root``.
+    """Type the exports (paths of 'ratings', 'movies' and 'users') and make them the tables of the dataset at ``root``.
 
-    Values that do not parse become NULL and their rows stay. Returns a report
-    with one row per column: what it kept and lost.
+    All become visible together; jobs open ``root`` like any folder of tables. Values that
+    do not parse become NULL and their rows stay. Returns a report with one row per column:
+    what it kept and lost.
     """
-    reports = []
+    dataset, entries, reports = Dataset(spark, root), {}, []
     for table, path in exports.items():
         text = csv_files.read_text_columns(spark, path, table)
-        table_store.replace(csv_files.typed(text, "null"), f"{root}/{table}")
+        entries[table] = dataset.write(table, csv_files.typed(text, "null"))
         reports.append(csv_files.column_report(text, table))
+    dataset.publish(entries)
     return reduce(DataFrame.unionByName, reports)

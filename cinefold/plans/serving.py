@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.operators import catalogue, recommend, scoring
+from cinefold.operators.diversity import diverse_lists
 from cinefold.operators.directory import register_users as register_users_op
+from cinefold.sources.datasets import editable
 from cinefold.sources.tables import Tables
 
 
@@ -176,6 +178,36 @@ WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = s.user_id AND r.movi
 """)
 
 
+def recommend_everyone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30 unseen movies for every user of the directory: by the model where it can, else the most popular ones."""
+    t = Tables(spark, tables_dir)
+    return recommend.lists_for_everyone(recommender(spark, tables_dir), t.users)
+
+
+RECOMMEND_EVERYONE_SQL = f"""
+WITH personal AS (SELECT * FROM ({TOP_N_UNSEEN_SQL}) WHERE user_id IN (SELECT user_id FROM users)),
+     others AS (SELECT DISTINCT user_id FROM users WHERE user_id NOT IN (SELECT user_id FROM personal)),
+     rated AS (SELECT movie_id, count(DISTINCT user_id) AS n FROM ratings
+               WHERE movie_id IN (SELECT movie_id FROM movies) GROUP BY movie_id),
+     unseen AS (SELECT u.user_id, m.movie_id,
+                       row_number() OVER (PARTITION BY u.user_id ORDER BY m.n DESC, m.movie_id) AS position
+                FROM others u CROSS JOIN rated m
+                WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.user_id AND r.movie_id = m.movie_id))
+SELECT user_id, position::INT AS position, 'personal' AS basis, movie_id, title, predicted_rating FROM personal
+UNION ALL
+SELECT user_id, position::INT, 'popular', movie_id, (SELECT min(title) FROM movies t WHERE t.movie_id = unseen.movie_id), NULL
+FROM unseen WHERE position <= 30
+"""
+
+
+def diverse_top_n(spark: SparkSession, tables_dir: str, n: int = 30, pool: int = 1000, weight: float = 1.0) -> DataFrame:
+    """For every eligible user ``n`` movies that score well without resembling those listed before them."""
+    rec = recommender(spark, tables_dir)
+    lists = diverse_lists(rec.pool(pool).where("titled").select("user_id", "movie_id", "score"), rec.movie_factors, n, weight)
+    return lists.join(rec.titles(), "movie_id").select(
+        "user_id", "position", "movie_id", "title", F.col("score").alias("predicted_rating"), "likeness")
+
+
 def shuffled_n(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """30 movies per eligible user drawn at random (seeded) from the whole titled pool."""
     return recommender(spark, tables_dir).shuffled_n(30, 1000, seed)
@@ -299,17 +331,12 @@ GROUP BY mode, status
 def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user directory plus one row per new sign-up name, under the next free ids.
 
-    The updated directory is written as a new version of the directory table
-    (readers switch to it at once) and read back.
+    The updated directory becomes the dataset's at once; a plain folder of tables is left as it is.
     """
-    from cinefold.plans.feed import dataset_key
-    from cinefold.sources import table_store
-    from cinefold.workspace import job_dir
-
-    t = Tables(spark, tables_dir)
-    root = job_dir(spark, "users_registered", dataset_key(tables_dir))
-    table_store.replace(register_users_op(t.users, t.signups, t.ratings), root)
-    return table_store.read_current(spark, root)
+    dataset = editable(spark, tables_dir)
+    t = Tables(spark, dataset.root)
+    dataset.publish({"users": dataset.write("users", register_users_op(t.users, t.signups, t.ratings))})
+    return dataset.read("users")
 
 
 REGISTER_USERS_SQL = """

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinefold.functions.columns import pair_hash
 from cinefold.operators import als, nnls
 from cinefold.operators.recommend import Recommender
-from cinefold.operators.split import valid_ratings, with_fold, with_side
+from cinefold.operators.split import HASH_RANGE, valid_ratings, with_fold, with_side
 from cinefold.sources.model_store import FactorModel, is_model_folder, load_model, save_model
-from cinefold.sources.tables import Tables, table_path
-from cinefold.workspace import fingerprint, job_dir, list_names
+from cinefold.sources.tables import Tables, table_state
+from cinefold.workspace import job_dir, list_names
 
 SPLIT_FRACTION = 0.7
 SPLIT_SEED = 9119
@@ -91,7 +94,7 @@ class GridSearch:
         sided = with_side(self.valid, SPLIT_FRACTION, SPLIT_SEED)
         self.train = sided.where(F.col("side") == "train").drop("side")
         self.test = sided.where(F.col("side") == "test").drop("side")
-        key = (f"{fingerprint(spark, table_path(tables_dir, 'ratings'))}-split{SPLIT_SEED}-{SPLIT_FRACTION}"
+        key = (f"{table_state(spark, tables_dir, 'ratings')}-split{SPLIT_SEED}-{SPLIT_FRACTION}"
                f"-folds{folds}-{FOLD_SEED}-{settings.key()}")
         self.record_root = job_dir(spark, "grid_search", key)
         self._results = None
@@ -145,6 +148,48 @@ def resume_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+HALVING_SCHEMA = ("round INT, rank INT, reg_param DOUBLE, n_users BIGINT, n_fit BIGINT, n_scored BIGINT, rmse DOUBLE, kept BOOLEAN")
+
+
+def halving(folded: DataFrame, grid: list[tuple[int, float]], settings: als.FitSettings = SETTINGS, parallelism: int = PARALLELISM,
+            shares: tuple[float, ...] = (1 / 8, 1 / 4, 1 / 2, 1)) -> list[tuple]:
+    """Rounds on growing shares of the users, each of which keeps the better half of the settings.
+
+    ``folded`` has training rows with a fold; fold 0 is for validation throughout. A user
+    who is in one round is in all later ones. Returns a tuple for each round and setting:
+    round, rank, reg_param, n_users, n_fit, n_scored, rmse and whether it is kept.
+    """
+    place, report = pair_hash("halving", "user_id") / F.lit(HASH_RANGE), []
+    for number, share in enumerate(shares, 1):
+        rows = folded.where(place < share).checkpoint()
+        fitted_rows, held_out = rows.where("fold <> 0"), rows.where("fold = 0")
+        n_users, n_fit = rows.agg(F.count_distinct("user_id"), F.count(F.when(F.col("fold") != 0, 1))).first()
+
+        def tried(setting: tuple[int, float]) -> tuple:
+            if not n_fit:
+                return 0, None
+            found = als.evaluate(als.fit(fitted_rows, *setting, settings), held_out).first()
+            return found["n_scored"], found["rmse"]
+
+        with ThreadPoolExecutor(parallelism) as pool:
+            results = dict(zip(grid, pool.map(tried, grid)))
+        ranked = sorted(grid, key=lambda s: (results[s][1] is None, results[s][1] or 0, *s))
+        kept = set(ranked[: -(-len(grid) // 2)])
+        report += [(number, rank, float(reg), n_users, n_fit, *results[rank, reg], (rank, reg) in kept) for rank, reg in grid]
+        grid = [setting for setting in grid if setting in kept]
+    return report
+
+
+def tune_by_halving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose rank and regularisation by dropping the worse half on ever more users; refit and save the setting kept last."""
+    rows = fold_assignment(spark, tables_dir).select("user_id", "movie_id", "rating", "fold").checkpoint()
+    report = halving(rows, als.param_grid())
+    if not rows.isEmpty():
+        rank, reg_param = next(row[1:3] for row in report if row[0] == report[-1][0] and row[-1])
+        save_model(als.fit(rows, rank, reg_param, SETTINGS), job_dir(spark, "models", table_state(spark, tables_dir, "ratings"), "halving"))
+    return spark.createDataFrame(report, HALVING_SCHEMA)
+
+
 def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lowest-mean-RMSE grid point refitted on the whole training side, with its tuning table kept."""
     search = GridSearch(spark, tables_dir)
@@ -190,8 +235,7 @@ def train_or_load_model(spark: SparkSession, tables_dir: str, model_path: str) -
 
     A folder that holds anything but a model raises instead of being trained over.
     """
-    names = [n for n in (list_names(spark, model_path) or []) if not n.startswith(".")]
-    if names:
+    if list_names(spark, model_path):
         if not is_model_folder(spark, model_path):
             raise ValueError(f"{model_path} holds files that are not a saved model; refusing to overwrite it")
         return load_model(spark, model_path)

@@ -1,23 +1,10 @@
-"""Parquet tables on a shared file system: idempotent appends and atomic replacement.
-
-* ``append_new``: append rows whose key is not yet in the table, so a re-run
-  after a failure never appends a line twice.
-* ``replace`` / ``read_current``: every replacement is written to a new
-  version folder and becomes visible only when the small pointer file
-  ``_CURRENT`` names it; readers never see a half-written table. Older
-  versions stay until an operator removes them.
-"""
+"""Parquet tables that grow: rows whose key is already stored are not appended again."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cinefold.workspace import path_exists, read_text, write_text
-
-POINTER = "_CURRENT"
+from cinefold.workspace import path_exists
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
@@ -30,19 +17,3 @@ def append_new(rows: DataFrame, path: str, key: str = "line_id") -> None:
     if has_table(spark, path):
         rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
     rows.write.mode("append").parquet(path)
-
-
-def replace(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and switch readers to it."""
-    spark = df.sparkSession
-    version = f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{root}/{version}")
-    write_text(spark, f"{root}/{POINTER}", version)
-    return version
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    version = read_text(spark, f"{root}/{POINTER}")
-    if not version:
-        raise FileNotFoundError(f"no table version at {root}")
-    return spark.read.parquet(f"{root}/{version.strip()}")

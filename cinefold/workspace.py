@@ -76,6 +76,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all; fails if ``path`` exists."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    hidden = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+    write_text(spark, hidden, text)
+    if not fs.rename(_fs(spark, hidden)[1], hpath):
+        raise OSError(f"{path} could not be published")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -88,6 +99,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    fs, hpath = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short token that changes when the data at ``path`` changes (size and modification time)."""
     import hashlib

@@ -211,16 +211,6 @@ def test_consecutive_ids_are_dense_across_partitions(spark):
     assert sorted((r.k, r.seq) for r in got) == [(k, 42 + k) for k in range(1000)]
 
 
-def test_versioned_replace_switches_readers(spark, scratch_dir):
-    from cinefold.sources import table_store
-
-    root = f"{scratch_dir}/table"
-    table_store.replace(spark.createDataFrame([(1,)], "x INT"), root)
-    assert [r.x for r in table_store.read_current(spark, root).collect()] == [1]
-    table_store.replace(spark.createDataFrame([(2,), (3,)], "x INT"), root)
-    assert sorted(r.x for r in table_store.read_current(spark, root).collect()) == [2, 3]
-
-
 def test_profile_job_previews_its_inputs(spark, caplog):
     import logging
 

@@ -5,13 +5,18 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from cinefold.operators import scoring
+from cinefold.operators.bootstrap import error_gain, gain_interval
 from cinefold.operators.recommend import list_hits
 from cinefold.operators.scoring import compare_models
 from cinefold.plans import feed, upkeep
-from cinefold.sources import table_store
-from cinefold.sources.model_store import FactorModel
+from cinefold.plans.training import VALID_RATINGS_SQL, train_or_load_model
+from cinefold.sources.datasets import editable
+from cinefold.sources.feed import quarantined_feed_rows
+from cinefold.sources.model_store import FactorModel, load_model
 from cinefold.sources.tables import Tables
 from tests.conftest import data_dir
+from tests.oracle import run_sql
 
 
 def test_hits_by_hand(spark):
@@ -41,26 +46,77 @@ def test_backtest_years_add_up(spark):
     assert all(0 < r.n_scored <= r.n_test and r.rmse > 0 and r.mean_rmse > 0 for r in rows)
 
 
-def test_promotion_follows_the_errors(spark):
-    tables = data_dir("sf0.001")
-    row = upkeep.refit_and_promote(spark, tables).first()
+def test_promotion_follows_the_errors_and_can_be_taken_back(spark):
+    dataset = editable(spark, data_dir("sf0.001"))
+    given = Tables(spark, dataset.root).user_factors.collect()
+    row = upkeep.refit_and_promote(spark, dataset.root).first()
     assert row.promoted == (row.candidate_rmse < row.serving_rmse) and 0 < row.n_scored <= row.n_test
+    served = load_model(spark, dataset.root)
+    assert row.promoted == (served.user_factors.collect() != given)
     if row.promoted:
-        stored = table_store.read_current(spark, upkeep.promoted_model_root(spark, tables))
-        assert stored.select("side").distinct().count() == 2
+        assert train_or_load_model(spark, dataset.root, dataset.root).rank == served.rank == 10
+        dataset.restore()
+        assert Tables(spark, dataset.root).user_factors.collect() == given
 
 
 def test_refreshed_users_get_unseen_movies_and_others_keep_their_vectors(spark):
-    tables = data_dir("sf0.001")
-    t = Tables(spark, tables)
-    lists = upkeep.refresh_recommendations(spark, tables).checkpoint()
+    dataset = editable(spark, data_dir("sf0.001"))
+    t = Tables(spark, dataset.root)
+    lists = upkeep.refresh_recommendations(spark, dataset.root).checkpoint()
     lines = feed.valid_feed_rows(t.rating_feed)
     seen = t.ratings.select("user_id", "movie_id").union(lines.select("user_id", "movie_id"))
     assert lists.count() > 0 and lists.join(seen, ["user_id", "movie_id"], "left_semi").count() == 0
     assert lists.join(lines, "user_id", "left_anti").count() == 0
-    stored = table_store.read_current(spark, upkeep.refreshed_model_root(spark, tables))
-    given = FactorModel(t.user_factors, t.movie_factors).vectors()
-    changed = stored.join(given, ["side", "id", "features"], "left_anti")
+    stored = load_model(spark, dataset.root).vectors()
+    changed = stored.join(FactorModel(t.user_factors, t.movie_factors).vectors(), ["side", "id", "features"], "left_anti")
     assert changed.where("side = 'movie'").count() == 0
     assert changed.join(lines.select(F.col("user_id").alias("id")), "id", "left_anti").count() == 0
     assert stored.count() == stored.select("side", "id").distinct().count()
+
+
+def test_interval_of_the_gain(spark):
+    rng = np.random.default_rng(3)  # made-up squared errors; users differ in rows and in how well they are predicted
+    rows = [(user, float(a), float(b)) for user in range(150) for a, b in rng.gamma(2, 1 + user % 3, (1 + user % 9, 2)) * [1, 1.2]]
+    low, high = gain_interval(spark.createDataFrame(rows, "user_id long, first double, second double"))
+    sums = np.array([[len(e), *np.sum(e, 0)] for e in ([r[1:] for r in rows if r[0] == user] for user in range(150))])
+    drawn = np.array([sums[rng.integers(0, 150, 150)].sum(0) for _ in range(20_000)])
+    wanted = np.quantile(error_gain(*drawn.T), [0.025, 0.975])
+    assert np.abs(np.array([low, high]) - wanted).max() < 0.1 * (wanted[1] - wanted[0])
+
+
+def test_model_against_average(spark):
+    tables = data_dir("sf0.01")
+    row = upkeep.compare_with_average(spark, tables).first()
+    sql = f"""
+    WITH known AS ({VALID_RATINGS_SQL}), means AS (SELECT movie_id, avg(rating::DOUBLE) AS mean FROM known GROUP BY movie_id),
+    new AS (SELECT f.* FROM ({feed.VALID_FEED_SQL}) f WHERE (user_id, movie_id) NOT IN (SELECT (user_id, movie_id) FROM known)),
+    scored AS (SELECT n.rating::DOUBLE AS r, list_dot_product(u.features, m.features)::FLOAT AS p, mean FROM new n
+               JOIN user_factors u USING (user_id) JOIN movie_factors m USING (movie_id) JOIN means USING (movie_id))
+    SELECT (SELECT count(*) FROM new), count(*), sqrt(avg((r - p) ** 2)), sqrt(avg((r - mean) ** 2)) FROM scored"""
+    assert np.allclose(row[:4], run_sql(tables, sql)[1][0])
+    assert row.gain_low < row.gain < row.gain_high and row.verdict in ("model", "average", "unclear")
+
+
+def test_nightly_update(spark):
+    dataset = editable(spark, data_dir("sf0.001"))
+    before = Tables(spark, dataset.root)
+    lists = upkeep.nightly_update(spark, dataset.root).checkpoint()
+    after = Tables(spark, dataset.root)
+    new_users = after.users.join(before.users, "user_id", "left_anti")
+    assert new_users.count() > 0 and new_users.join(after.ratings, "user_id", "left_semi").count() == 0
+    assert lists.join(after.ratings, ["user_id", "movie_id"], "left_semi").count() == 0
+    basis = {r.user_id: r.basis for r in lists.select("user_id", "basis").distinct().collect()}
+    n_movies = after.movies.join(after.ratings, "movie_id", "left_semi").select("movie_id").distinct().count()
+    complete = after.ratings.join(after.movies, "movie_id", "left_semi").groupBy("user_id").agg(F.count_distinct("movie_id").alias("n"))
+    nothing_left = {r.user_id for r in complete.where(F.col("n") == n_movies).collect()}
+    assert set(basis) == {r.user_id for r in after.users.collect()} - nothing_left
+    assert all(basis[r.user_id] == "popular" for r in new_users.collect())
+    predicted = scoring.predict_pairs(lists.withColumn("rating", F.lit(1.0)), after.user_factors, after.movie_factors)
+    assert predicted.join(lists, ["user_id", "movie_id"]).where("prediction = predicted_rating").count() == lists.where("basis = 'personal'").count()
+    assert after.quarantine.count() == quarantined_feed_rows(before.rating_feed).count()
+    history, users = sorted(after.ratings.collect(), key=str), sorted(after.users.collect())
+    upkeep.nightly_update(spark, dataset.root)
+    again = Tables(spark, dataset.root)
+    assert sorted(again.ratings.collect(), key=str) == history and sorted(again.users.collect()) == users
+    dataset.restore()
+    assert dataset.current() == after.entries
