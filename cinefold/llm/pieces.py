@@ -24,7 +24,11 @@ from cinefold.llm.staging import read_table, small_batches
 SPACE = "▁"  # stands for a space in pieces
 # Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
+WIDTHS = (6, 10, 16, 40)  # words of up to so many characters are merged side by side
+ROWS_AT_ONCE = 20_000
+CHARS_AT_ONCE = 2_000_000
+NONE = 1 << 31  # stands for no symbol; no pair holds it
 
 
 def message(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -162,6 +166,17 @@ class PieceModel:
         # No piece reaches from one of these parts into the next.
         self.words = re.compile("(?s).+" if across else f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+").findall
 
+        self.sizes = np.array([len(piece.encode()) for piece, _, _ in pieces], "<i4")
+        splits = [(self.symbol(p[:i]), self.symbol(p[i:]), i_of_p, self.costs[p]) for p, i_of_p in self.ids.items() for i in range(1, len(p))]
+        table = np.array([(a << 32 | b, piece, cost) for a, b, piece, cost in splits if a is not None and b is not None],
+                         [("pair", np.int64), ("piece", np.int64), ("cost", np.float64)])
+        table.sort(order="pair")
+        self.pairs, self.pair_piece, self.pair_cost = (np.ascontiguousarray(table[name]) for name in ("pair", "piece", "cost"))
+
+    def symbol(self, text: str) -> int | None:
+        """The id of a piece; other characters have numbers after all ids, longer texts none."""
+        return self.ids.get(text, len(self.surfaces) + ord(text) if len(text) == 1 else None)
+
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The text as the merges see it, and for each of its bytes, and its end, the byte of ``text`` it came from."""
         raw = text.encode()
@@ -188,8 +203,6 @@ class PieceModel:
 
     def merge(self, word: str) -> list[str]:
         """Join the adjacent symbols that make the best piece, the leftmost among equals, until none do."""
-        if word in self.ids and len(word) == 1:
-            return [word]
         symbols, costs = list(word), self.costs
         before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
         waiting = []
@@ -221,23 +234,81 @@ class PieceModel:
             lengths += [1] * len(raw) if known is None else [len(raw)]
         return np.array(ids, "<i4").tobytes(), np.array(lengths, "<i4").tobytes()
 
-    def encode(self, text: str, known: dict[str, tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the text with the end id, and their bounds: token i covers the bytes bounds[i] to bounds[i + 1] of the text.
-
-        ``known`` keeps encoded words between calls.
-        """
-        normal, origin = self.normalise(text)
-        words = self.words(normal)
+    def pair_costs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost and id of the piece that each pair of symbols makes; the cost is infinite where there is none."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_cost[at], np.inf), self.pair_piece[at]
+
+    def encode_words(self, words: list[str], width: int) -> Iterator[tuple[str, tuple[bytes, bytes]]]:
+        """The same for many words of at most ``width`` characters, a row each, that all take a merge at a time."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        distinct, place = np.unique(letters, return_inverse=True)
+        symbols = np.full((len(words), width + 1), NONE)
+        symbols[:, :width][np.arange(width) < lengths[:, None]] = np.array([self.symbol(chr(c)) for c in distinct])[place]
+        costs, made = self.pair_costs(symbols[:, :-1], symbols[:, 1:])
+        done, rows = symbols.copy(), np.arange(len(words))
+        while len(rows):
+            at = costs.argmin(1)
+            open_rows = np.isfinite(costs[np.arange(len(rows)), at])
+            done[rows[~open_rows]] = symbols[~open_rows]
+            rows, symbols, costs, made, at = (x[open_rows] for x in (rows, symbols, costs, made, at))
+            each, columns = np.arange(len(rows)), np.arange(width + 1)
+            merged = made[each, at]
+            # The symbols after the pair, and their costs, move one place to the left.
+            shifted = np.minimum(columns + (columns > at[:, None]), width)
+            symbols = np.take_along_axis(symbols, shifted, 1)
+            symbols[:, -1], symbols[each, at] = NONE, merged
+            costs, made = (np.take_along_axis(x, shifted[:, :-1].clip(max=width - 1), 1) for x in (costs, made))
+            costs[:, -1] = np.inf
+            for left in (np.maximum(at - 1, 0), np.minimum(at, width - 1)):
+                costs[each, left], made[each, left] = self.pair_costs(symbols[each, left], symbols[each, left + 1])
+        kept = done != NONE
+        unknown = (kept & (done >= len(self.surfaces))).any(1)
+        ids = np.where(kept & ~unknown[:, None], done, 0)[kept].astype("<i4")
+        sizes, ends = self.sizes[ids].tobytes(), (np.cumsum(kept.sum(1)) * 4).tolist()
+        ids = ids.tobytes()
+        for word, start, end, odd in zip(words, [0, *ends], ends, unknown.tolist()):
+            yield word, self.encode_word(word) if odd else (ids[start:end], sizes[start:end])
+
+    def learn(self, words: set[str], known: dict[str, tuple[bytes, bytes]]) -> None:
+        """Add the encodings of ``words`` to ``known``, forgetting the older half of it when it is full."""
         if len(known) > KNOWN_WORDS:
             for old in list(known)[: len(known) // 2]:
                 del known[old]
-        for word in set(words).difference(known):
+        by_width: dict[int, list[str]] = {}
+        for word in words.difference(known):
+            by_width.setdefault(next((w for w in WIDTHS if len(word) <= w), 0), []).append(word)
+        for word in by_width.pop(0, []):
             known[word] = self.encode_word(word)
-        found = list(map(known.__getitem__, words))
-        ids = np.frombuffer(b"".join([ids for ids, _ in found]), "<i4")
-        lengths = np.frombuffer(b"".join([lengths for _, lengths in found]), "<i4")
-        bounds = origin[np.r_[0, np.cumsum(lengths)]]
-        return np.append(ids, np.int32(self.end_id)), np.append(bounds, bounds[-1]).astype(np.int32)
+        for width, some in by_width.items():
+            for at in range(0, len(some), ROWS_AT_ONCE):
+                known.update(self.encode_words(some[at : at + ROWS_AT_ONCE], width))
+
+    def encode_all(self, texts: list[str], known: dict[str, tuple[bytes, bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of each text with the end id, and their bounds: token i covers the bytes bounds[i] to bounds[i + 1] of the text.
+
+        ``known`` keeps encoded words between calls.
+        """
+        at = 0
+        while at < len(texts):
+            chars, part = 0, []
+            while at < len(texts) and chars < CHARS_AT_ONCE:
+                normal, origin = self.normalise(texts[at])
+                part.append((self.words(normal), origin))
+                chars, at = chars + len(normal), at + 1
+            self.learn(set().union(*(words for words, _ in part)), known)
+            for words, origin in part:
+                found = list(map(known.__getitem__, words))
+                ids = np.frombuffer(b"".join([ids for ids, _ in found]), "<i4")
+                lengths = np.frombuffer(b"".join([lengths for _, lengths in found]), "<i4")
+                bounds = origin[np.r_[0, np.cumsum(lengths)]]
+                yield np.append(ids, np.int32(self.end_id)), np.append(bounds, bounds[-1]).astype(np.int32)
+
+    def encode(self, text: str, known: dict[str, tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and bounds of one text; see :meth:`encode_all`."""
+        return next(self.encode_all([text], known))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts first; bytes that are not UTF-8 become U+FFFD."""
@@ -259,11 +330,9 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "i
     """``docs`` with ``text`` replaced by its token ids, an end id last, and their bounds in the text's UTF-8 bytes.
 
     Token i covers the bytes from bounds[i] to bounds[i + 1]. Null and empty texts have
-    the end id only. Columns already named ``ids`` or ``bounds`` raise an error.
+    the end id only. Columns already named like ``ids`` or ``bounds`` are replaced.
     """
-    others = [c for c in docs.columns if c != text]
-    if {ids, bounds} & set(others) or ids == bounds:
-        raise ValueError(f"the columns {ids} and {bounds} must be new; name others")
+    others = [c for c in docs.columns if c not in (text, ids, bounds)]
     shared = docs.sparkSession.sparkContext.broadcast(model)
     numbers = F.array().cast("array<int>")
     schema = docs.select(*others, numbers.alias(ids), numbers.alias(bounds)).schema
@@ -271,7 +340,7 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "i
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, tuple[bytes, bytes]] = {}
         for batch in small_batches(batches):
-            found = [shared.value.encode(t or "", known) for t in batch[text]]
+            found = list(shared.value.encode_all([t or "" for t in batch[text]], known))
             new = {name: pd.Series([f[i] for f in found], batch.index, object) for i, name in enumerate((ids, bounds))}
             yield batch[others].assign(**new)
 
@@ -279,10 +348,8 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "i
 
 
 def decode(encoded: DataFrame, model: PieceModel, ids: str = "ids", text: str = "text") -> DataFrame:
-    """``encoded`` with its ``ids`` replaced by the text they stand for; null ids give an empty text."""
-    others = [c for c in encoded.columns if c != ids]
-    if text in others:
-        raise ValueError(f"the column {text} must be new; name another")
+    """``encoded`` with its ``ids`` replaced by the text they stand for; null ids give an empty text. A column named like ``text`` is replaced."""
+    others = [c for c in encoded.columns if c not in (ids, text)]
     shared = encoded.sparkSession.sparkContext.broadcast(model)
     schema = encoded.select(*others, F.lit("").alias(text)).schema
 

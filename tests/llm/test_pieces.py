@@ -57,8 +57,7 @@ def test_odd_rows(spark, documents):
     assert sorted((r.doc_id or 0, r.text) for r in pieces.decode(encoded, model).collect()) == texts
     assert sorted((r.doc_id or 0, r.bounds[-1] - r.bounds[0]) for r in encoded.collect()) == [(i, len(t.encode())) for i, t in texts]
     assert pieces.encode(documents.limit(0), model).count() == 0
-    with pytest.raises(ValueError, match="must be new"):
-        pieces.encode(documents, model, ids="kept")
+    assert pieces.encode(documents, model, ids="kept").columns == ["doc_id", "lang", "source", "kept", "bounds"]
 
 
 def test_digests_of_a_table(spark, documents, tmp_path):
