@@ -181,7 +181,8 @@ def monthly_rating_summary(ratings: DataFrame) -> DataFrame:
 
     Rows without a time fall in a NULL month.
     """
-    month = F.date_trunc("month", F.col("rated_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000)).cast("int"))  # UTC in any session time zone
+    month = F.timestamp_seconds(F.unix_date(F.trunc(day, "month")).cast("long") * 86_400)
     usable = _usable_rating()
     return ratings.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"),

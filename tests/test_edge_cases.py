@@ -245,3 +245,15 @@ def test_many_sign_ups_over_many_partitions_keep_every_name(spark, tables):
 def test_job_state_keeps_its_folder_in_a_later_session(spark):
     first, later = workspace.job_dir(spark, "models"), workspace.job_dir(spark.newSession(), "models")
     assert first == later == spark.conf.get("spark.checkpoint.dir") + "/cinefold/models"
+
+
+def test_months_are_utc_in_any_time_zone(spark):
+    from cinefold.operators.profile import monthly_rating_summary
+
+    rows = spark.sql("SELECT timestamp_seconds(1704070800) AS rated_at, CAST(4 AS FLOAT) AS rating")  # 1 January 2024, 01:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert monthly_rating_summary(rows).select(F.unix_seconds("month")).first()[0] == 1704067200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
