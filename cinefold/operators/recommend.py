@@ -107,17 +107,11 @@ class Recommender:
                    users: DataFrame | None = None) -> DataFrame:
         """``min(n, size)`` movies drawn uniformly without replacement from each titled pool.
 
-        The draw orders a user's titled pool by a hash of (seed, user, movie)
-        and keeps the first ``n``: repeatable per seed, different across seeds.
+        The draw is made where the pool is scored, so ``n`` rows a user leave that
+        task; it is repeatable per seed and different across seeds.
         """
-        titled = self.pool(pool, users).where("titled")
-        draw = Window.partitionBy("user_id").orderBy("draw_key", "movie_id")
-        drawn = (
-            titled.withColumn("draw_key", F.xxhash64(F.lit(seed), "user_id", "movie_id"))
-            .withColumn("draw_rank", F.row_number().over(draw))
-            .where(F.col("draw_rank") <= n)
-        )
-        return self._titled_list(drawn, "draw_rank")
+        drawn = top_k_movies(self.eligible_users(users), self.scored_movies(), pool, self.plan(), drawn=n, seed=seed)
+        return self._titled_list(drawn, "titled_rank")
 
     def seen_movies(self) -> DataFrame:
         """Per user, the movies of the factor table they have rated (any rating)."""

@@ -4,9 +4,10 @@ Scoring every user against every movie is inherent to an exact top-k, but
 emitting one row per (user, movie) pair is not. Users and movies are grouped
 into bounded blocks (a few thousand vectors each); every (user block, movie
 block) pair meets in one task, where a single matrix product scores it and
-only each user's best ``k`` leave the task. With one movie block the task
-output is final; with several, a per-user window merges the block winners
-(Spark limits each window group map-side before the shuffle).
+only each user's best ``k`` leave the task, or the few of them that a list
+needs. Movies with vectors too short to reach a user's k-th score are not scored.
+With one movie block the task output is final; with several, a per-user window
+merges the block winners (Spark limits each window group map-side before the shuffle).
 
 The movie blocks are broadcast only when the whole movie factor table is
 below a byte bound that is checked first; beyond it the join is a shuffle on
@@ -102,27 +103,73 @@ def _movie_blocks(movies: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _rank_rows(scores: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per row, column indices of the best ``k`` finite scores: score desc, then column asc.
+def best_columns(users: np.ndarray, movies: np.ndarray, k: int, floor: np.ndarray, mask=None,
+                 tile_movies: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each user's best ``k`` rows of ``movies``, with their scores, and how many tiles were skipped.
 
-    Columns are in ascending movie_id order, so a stable sort breaks ties by id.
+    Movies are scored in tiles from the longest vector to the shortest. A score is at most
+    the product of the two lengths, so a user is done with a tile once that product is below
+    their k-th score so far; a tile no user needs is skipped. ``floor`` holds scores that a
+    movie must reach to matter, per user, and is raised in place. ``mask(users, tile, scores)``
+    may set scores to -inf. Places left empty have a score of -inf.
     """
-    n_rows, n_cols = scores.shape
-    if n_cols <= k:
-        order = np.argsort(-scores, axis=1, kind="stable")
-        return [row[np.isfinite(scores[i, row])] for i, row in enumerate(order)]
-    kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
-    out = []
-    for i in range(n_rows):
-        cand = np.flatnonzero(scores[i] >= kth[i])
-        if not np.isfinite(kth[i]):
-            cand = cand[np.isfinite(scores[i, cand])]
-        cand = cand[np.argsort(-scores[i, cand], kind="stable")][:k]
-        out.append(cand)
-    return out
-
-
-def _score_pair(row, k: int, titled_top: int | None, with_seen: bool) -> pd.DataFrame | None:
+    tile_movies = tile_movies or max(4096, 4 * k)
+    lengths = np.sqrt((movies**2).sum(axis=1))
+    user_lengths = np.sqrt((users**2).sum(axis=1)) * (1 + 1e-6)  # scores are rounded to 32 bits
+    longest_first = np.argsort(-lengths, kind="stable")
+    scores = np.full((len(users), k), -np.inf, np.float32)
+    columns = np.full((len(users), k), len(movies), np.int64)
+    skipped = 0
+    for at in range(0, len(movies), tile_movies):
+        tile = np.sort(longest_first[at:at + tile_movies])
+        live = np.flatnonzero(~(user_lengths * lengths[tile].max() < floor))
+        if not len(live):
+            skipped += 1
+            continue
+        new = (users[live] @ movies[tile].T).astype(np.float32)
+        if mask:
+            mask(live, tile, new)
+        new[~np.isfinite(new)] = -np.inf
+        useful = new.max(axis=1) >= floor[live]
+        live, new = live[useful], new[useful]
+        both = np.hstack([scores[live], new])
+        places = np.hstack([columns[live], np.broadcast_to(tile, new.shape)])
+        kth = -np.partition(-both, k - 1, axis=1)[:, k - 1]
+        for i, user in enumerate(live):
+            found = np.flatnonzero(both[i] >= kth[i])
+            found = found[np.lexsort((places[i, found], -both[i, found]))[:k]]
+            scores[user], columns[user] = both[i, found], places[i, found]
+        floor[live] = np.maximum(floor[live], kth)
+    return columns, scores, skipped
+
+
+def draw_keys(seed: int, user_id: int, movie_ids: np.ndarray) -> np.ndarray:
+    """A pseudo-random number for each of a user's movies; those with the smallest are a uniform draw."""
+    wrap = (1 << 64) - 1
+    keys = movie_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for salt in (seed, user_id):
+        keys ^= np.uint64((salt * 0xD6E8FEB86659FD93 + 0x632BE59BD9B4E019) & wrap)
+        for _ in range(2):
+            keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (keys ^ (keys >> np.uint64(32))).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Cut:
+    """What leaves the scorer: the pool of ``k``, its first ``titled_top`` titled movies, or ``drawn`` of them by ``seed``."""
+
+    k: int
+    titled_top: int | None = None
+    drawn: int | None = None
+    seed: int | None = None
+
+    @property
+    def schema(self) -> str:
+        return OUTPUT_SCHEMA if self.seed is None else OUTPUT_SCHEMA + ", draw BIGINT"
+
+
+def _score_pair(row, cut: Cut, floor: np.ndarray) -> pd.DataFrame | None:
+    """Winners of one user block in one movie block; ``floor`` is raised for the next movie block."""
     mids = np.asarray(row.mids, dtype=np.int64)
     uids = np.asarray(row.uids, dtype=np.int64)
     if len(mids) == 0 or len(uids) == 0:
@@ -131,61 +178,72 @@ def _score_pair(row, k: int, titled_top: int | None, with_seen: bool) -> pd.Data
     movies = np.asarray(row.mfeats, dtype=np.float64).reshape(len(mids), rank)
     users = np.asarray(row.ufeats, dtype=np.float64).reshape(len(uids), rank)
     titled = np.asarray(row.mtitled, dtype=bool)
-    chunk = max(1, 4_000_000 // len(mids))
-    cols_out = {name: [] for name in ("user_id", "movie_id", "score", "pool_rank", "titled", "titled_rank")}
+    seen_lists = getattr(row, "seen", None)
+    k = min(cut.k, len(mids))
+    frames = []
+    chunk = max(1, 4_000_000 // (k + min(len(mids), max(4096, 4 * k))))
     for start in range(0, len(uids), chunk):
-        stop = min(start + chunk, len(uids))
-        scores = (users[start:stop] @ movies.T).astype(np.float32)
-        if with_seen:
-            for i, seen in enumerate(row.seen[start:stop]):
-                if seen is None or len(seen) == 0:
-                    continue
-                seen = np.asarray(seen, dtype=np.int64)
-                pos = np.searchsorted(mids, seen)
-                pos = pos[pos < len(mids)]
-                pos = pos[np.isin(mids[pos], seen)]
-                scores[i, pos] = -np.inf
-        for i, cols in enumerate(_rank_rows(scores, k)):
-            flags = titled[cols]
-            titled_rank = np.where(flags, np.cumsum(flags), 0).astype(np.int32)
-            pool_rank = np.arange(1, len(cols) + 1, dtype=np.int32)
-            if titled_top is not None:
-                keep = flags & (titled_rank <= titled_top)
-                cols, flags, titled_rank, pool_rank = cols[keep], flags[keep], titled_rank[keep], pool_rank[keep]
-            cols_out["user_id"].append(np.full(len(cols), uids[start + i], dtype=np.int64))
-            cols_out["movie_id"].append(mids[cols])
-            cols_out["score"].append(scores[i, cols])
-            cols_out["pool_rank"].append(pool_rank)
-            cols_out["titled"].append(flags)
-            cols_out["titled_rank"].append(titled_rank)
-    if not cols_out["user_id"]:
-        return None
-    return pd.DataFrame({name: np.concatenate(parts) for name, parts in cols_out.items()})
 
+        def leave_out_seen(live, tile, scores):
+            for i, user in enumerate(live):
+                seen = seen_lists[start + user]
+                if seen is not None and len(seen):
+                    scores[i, np.isin(mids[tile], np.asarray(seen, dtype=np.int64))] = -np.inf
+
+        part = floor[start:start + chunk]
+        own = part.copy() if k == cut.k else np.full(len(part), -np.inf)  # fewer movies than k set no k-th score
+        columns, scores, _ = best_columns(users[start:start + chunk], movies, k, own,
+                                          leave_out_seen if seen_lists is not None else None)
+        if k == cut.k:
+            part[:] = own
+        for i in range(len(columns)):
+            kept = np.isfinite(scores[i]) & (scores[i] >= part[i])
+            cols, best = columns[i, kept], scores[i, kept]
+            flags = titled[cols]
+            rows = {
+                "user_id": np.full(len(cols), uids[start + i], dtype=np.int64),
+                "movie_id": mids[cols],
+                "score": best,
+                "pool_rank": np.arange(1, len(cols) + 1, dtype=np.int32),
+                "titled": flags,
+                "titled_rank": np.where(flags, np.cumsum(flags), 0).astype(np.int32),
+            }
+            if cut.seed is not None:
+                rows["draw"] = draw_keys(cut.seed, int(uids[start + i]), mids[cols])
+            keep = None
+            if cut.titled_top is not None:
+                keep = flags & (rows["titled_rank"] <= cut.titled_top)
+            elif cut.drawn is not None:
+                keep = np.flatnonzero(flags)
+                keep = keep[np.lexsort((rows["movie_id"][keep], rows["draw"][keep]))[:cut.drawn]]
+                rows["titled_rank"][keep] = np.arange(1, len(keep) + 1)
+            frames.append(rows if keep is None else {name: values[keep] for name, values in rows.items()})
+    return pd.DataFrame({name: np.concatenate([f[name] for f in frames]) for name in frames[0]})
 
-def _scorer(k: int, titled_top: int | None, with_seen: bool):
-    empty = pd.DataFrame({
-        "user_id": pd.Series([], dtype=np.int64), "movie_id": pd.Series([], dtype=np.int64),
-        "score": pd.Series([], dtype=np.float32), "pool_rank": pd.Series([], dtype=np.int32),
-        "titled": pd.Series([], dtype=bool), "titled_rank": pd.Series([], dtype=np.int32),
-    })
 
+def _scorer(cut: Cut):
     def run(batches):
+        block, floor = None, None
         for pdf in batches:
-            frames = [f for f in (_score_pair(row, k, titled_top, with_seen) for row in pdf.itertuples(index=False))
-                      if f is not None]
-            yield pd.concat(frames, ignore_index=True) if frames else empty
+            for row in pdf.itertuples(index=False):
+                if row.ub != block:  # movie blocks of one user block follow each other where movies are broadcast
+                    block, floor = row.ub, np.full(len(row.uids), -np.inf)
+                found = _score_pair(row, cut, floor)
+                if found is not None:
+                    yield found
 
     return run
 
 
 def top_k_movies(users: DataFrame, movies: DataFrame, k: int, plan: BlockPlan, *,
-                 titled_top: int | None = None) -> DataFrame:
+                 titled_top: int | None = None, drawn: int | None = None, seed: int = 0) -> DataFrame:
     """Each user's best ``k`` movies (the pool), with pool_rank and titled_rank.
 
     ``users``: user_id, features[, seen (movie ids to leave out)].
     ``movies``: movie_id, features, titled (whether the catalogue carries it).
-    With ``titled_top = n`` only the first ``n`` titled pool movies are returned.
+    With ``titled_top = n`` only the first ``n`` titled pool movies are returned. With
+    ``drawn = n`` these are ``n`` titled pool movies drawn at random, and titled_rank is
+    their order in the draw; a ``seed`` gives the same draw however the scoring is blocked.
     """
     with_seen = "seen" in users.columns
     ublocks = _user_blocks(users, plan.user_blocks, with_seen)
@@ -198,13 +256,15 @@ def top_k_movies(users: DataFrame, movies: DataFrame, k: int, plan: BlockPlan, *
         mblocks = mblocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(plan.salts - 1))))
         pairs = ublocks.join(mblocks, ["mb", "salt"])
     single = plan.movie_blocks == 1
-    scored = pairs.mapInPandas(_scorer(k, titled_top if single else None, with_seen), OUTPUT_SCHEMA)
+    cut = Cut(k, titled_top if single else None, drawn if single else None, None if drawn is None else seed)
+    scored = pairs.mapInPandas(_scorer(cut), cut.schema)
     if single:
         return scored
     by_score = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
     pool = scored.withColumn("pool_rank", F.row_number().over(by_score)).where(F.col("pool_rank") <= k)
-    titled = pool.where("titled").withColumn("titled_rank", F.row_number().over(by_score))
-    if titled_top is not None:
-        return titled.where(F.col("titled_rank") <= titled_top)
+    order = by_score if drawn is None else Window.partitionBy("user_id").orderBy("draw", "movie_id")
+    titled = pool.where("titled").withColumn("titled_rank", F.row_number().over(order))
+    if (most := titled_top if drawn is None else drawn) is not None:
+        return titled.where(F.col("titled_rank") <= most)
     untitled = pool.where(~F.col("titled")).withColumn("titled_rank", F.lit(0))
     return titled.unionByName(untitled)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cinefold.operators.topk import plan_blocks, top_k_movies
+from cinefold.operators.topk import best_columns, plan_blocks, top_k_movies
 
 
 def _brute(users, movies, titled, k, seen=None):
@@ -94,3 +94,39 @@ def test_similar_movies_match_brute_force(spark):
                         for o, w in unit.items() if o != m and o % 4 != 0)
         assert [o for _, o in sorted(got[m])] == [o for _, o in scored[:3]]
     assert 41 not in got
+
+
+def test_short_vectors_are_skipped_without_losing_a_movie():
+    rng = np.random.default_rng(3)
+    users = rng.random((50, 8))
+    movies = rng.random((3000, 8)) * (0.998 ** np.arange(3000))[:, None]
+    movies = movies[rng.permutation(3000)]
+    columns, scores, skipped = best_columns(users, movies, 20, np.full(50, -np.inf), tile_movies=100)
+    every = (users @ movies.T).astype(np.float32)
+    want = np.stack([np.lexsort((np.arange(3000), -row))[:20] for row in every])
+    assert (columns == want).all() and (scores == np.take_along_axis(every, want, 1)).all()
+    assert skipped >= 15  # of 30 tiles
+
+
+def test_users_without_a_direction_get_the_lowest_ids():
+    movies = np.random.default_rng(1).random((500, 4))
+    columns, scores, skipped = best_columns(np.zeros((2, 4)), movies, 7, np.full(2, -np.inf), tile_movies=50)
+    assert (columns == np.arange(7)).all() and not scores.any() and skipped == 0
+
+
+def test_draws_are_uniform_and_the_same_in_any_blocks(spark):
+    movies = [(m, [1.0 + m / 1000], m % 4 > 0) for m in range(80)]
+    users = spark.range(2000).selectExpr("id as user_id", "array(cast(1 as float)) as features")
+    catalogue = spark.createDataFrame(movies, "movie_id BIGINT, features ARRAY<FLOAT>, titled BOOLEAN")
+    draws = []
+    for rows, seed in ((8192, 1), (13, 1), (8192, 2)):
+        plan = plan_blocks(spark, 2000, 80, 1, movie_block_rows=rows)
+        drawn = top_k_movies(users, catalogue, 40, plan, drawn=10, seed=seed)
+        draws.append({(r.user_id, r.titled_rank, r.movie_id) for r in drawn.collect()})
+    assert draws[0] == draws[1] != draws[2] and len(draws[0]) == 20_000
+    pool = [m for m in range(40, 80) if m % 4]
+    for wanted in (None, 1):  # among all ten places, and in the first one alone
+        times = np.array([sum(m == movie and wanted in (None, place) for _, place, m in draws[0]) for movie in pool])
+        expected = times.sum() / len(pool)
+        assert times.sum() == (20_000 if wanted is None else 2000)
+        assert ((times - expected) ** 2 / expected).sum() < 65  # chi-square with 29 degrees of freedom, p < 0.0002
