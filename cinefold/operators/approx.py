@@ -50,3 +50,31 @@ def approx_sparsity(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     return counts.withColumn(
         "sparsity_pct", _sparsity_pct(F.col("n_ratings"), F.col("n_users_est"), F.col("n_movies_est"))
     )
+
+
+def part_sketches(ratings: DataFrame, *parts: str) -> DataFrame:
+    """One small row for each part of the ratings: its row count and mergeable sketches of its users and movies.
+
+    NULL ids are noted apart, as sketches leave them out. Rows combine before the shuffle,
+    so a part with most of the ratings costs one sketch a task.
+    """
+    def sketch(c):
+        return [F.hll_sketch_agg(c, 14).alias(c), F.max(F.col(c).isNull()).alias(f"{c}_null")]
+
+    return ratings.groupBy(*parts).agg(F.count(F.lit(1)).alias("n_ratings"), *sketch("user_id"), *sketch("movie_id"))
+
+
+def merged_sparsity(sketches: DataFrame) -> DataFrame:
+    """Sparsity of all parts together, from their sketches alone; distinct counts are within about 2%."""
+    def est(c):
+        distinct = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(c)), F.lit(0))
+        return distinct + F.coalesce(F.max(f"{c}_null").cast("int"), F.lit(0))
+
+    counts = sketches.agg(
+        F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("n_ratings"),
+        est("user_id").cast("bigint").alias("n_users_est"),
+        est("movie_id").cast("bigint").alias("n_movies_est"),
+    )
+    return counts.withColumn(
+        "sparsity_pct", _sparsity_pct(F.col("n_ratings"), F.col("n_users_est"), F.col("n_movies_est"))
+    )

@@ -129,28 +129,34 @@ def best_columns(users: np.ndarray, movies: np.ndarray, k: int, floor: np.ndarra
         new = (users[live] @ movies[tile].T).astype(np.float32)
         if mask:
             mask(live, tile, new)
-        new[~np.isfinite(new)] = -np.inf
-        useful = new.max(axis=1) >= floor[live]
-        live, new = live[useful], new[useful]
-        both = np.hstack([scores[live], new])
-        places = np.hstack([columns[live], np.broadcast_to(tile, new.shape)])
-        kth = -np.partition(-both, k - 1, axis=1)[:, k - 1]
-        for i, user in enumerate(live):
-            found = np.flatnonzero(both[i] >= kth[i])
-            found = found[np.lexsort((places[i, found], -both[i, found]))[:k]]
-            scores[user], columns[user] = both[i, found], places[i, found]
-        floor[live] = np.maximum(floor[live], kth)
+        reached = new >= np.maximum(floor[live], np.finfo(np.float32).min)[:, None]
+        for i in np.flatnonzero(reached.any(axis=1)):
+            user, found = live[i], np.flatnonzero(reached[i])
+            if len(found) > k:
+                kth = -np.partition(-new[i, found], k - 1)[k - 1]
+                found = found[new[i, found] >= kth]
+            values, places = new[i, found], tile[found]
+            if columns[user, 0] < len(movies):
+                values, places = np.concatenate([scores[user], values]), np.concatenate([columns[user], places])
+                order = np.lexsort((places, -values))[:k]
+            else:  # places are in ascending order
+                order = np.argsort(-values, kind="stable")[:k]
+            scores[user, :len(order)], columns[user, :len(order)] = values[order], places[order]
+            floor[user] = max(floor[user], scores[user, -1])
     return columns, scores, skipped
 
 
-def draw_keys(seed: int, user_id: int, movie_ids: np.ndarray) -> np.ndarray:
-    """A pseudo-random number for each of a user's movies; those with the smallest are a uniform draw."""
-    wrap = (1 << 64) - 1
-    keys = movie_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for salt in (seed, user_id):
-        keys ^= np.uint64((salt * 0xD6E8FEB86659FD93 + 0x632BE59BD9B4E019) & wrap)
+def draw_keys(seed: int, user_ids: np.ndarray, movie_ids: np.ndarray) -> np.ndarray:
+    """A pseudo-random number for each movie of each user (a row); those with the smallest are a uniform draw.
+
+    Every step can be undone, so no two movies of a user have the same number.
+    """
+    odd = np.uint64(0xD6E8FEB86659FD93)
+    keys = movie_ids.astype(np.uint64)
+    for salt in (np.array([seed]).astype(np.uint64), user_ids.astype(np.uint64)[:, None]):
+        keys = keys ^ (salt * odd + np.uint64(0x632BE59BD9B4E019))
         for _ in range(2):
-            keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            keys = (keys ^ (keys >> np.uint64(32))) * odd
     return (keys ^ (keys >> np.uint64(32))).view(np.int64)
 
 
@@ -196,29 +202,30 @@ def _score_pair(row, cut: Cut, floor: np.ndarray) -> pd.DataFrame | None:
                                           leave_out_seen if seen_lists is not None else None)
         if k == cut.k:
             part[:] = own
-        for i in range(len(columns)):
-            kept = np.isfinite(scores[i]) & (scores[i] >= part[i])
-            cols, best = columns[i, kept], scores[i, kept]
-            flags = titled[cols]
-            rows = {
-                "user_id": np.full(len(cols), uids[start + i], dtype=np.int64),
-                "movie_id": mids[cols],
-                "score": best,
-                "pool_rank": np.arange(1, len(cols) + 1, dtype=np.int32),
-                "titled": flags,
-                "titled_rank": np.where(flags, np.cumsum(flags), 0).astype(np.int32),
-            }
-            if cut.seed is not None:
-                rows["draw"] = draw_keys(cut.seed, int(uids[start + i]), mids[cols])
-            keep = None
-            if cut.titled_top is not None:
-                keep = flags & (rows["titled_rank"] <= cut.titled_top)
-            elif cut.drawn is not None:
-                keep = np.flatnonzero(flags)
-                keep = keep[np.lexsort((rows["movie_id"][keep], rows["draw"][keep]))[:cut.drawn]]
-                rows["titled_rank"][keep] = np.arange(1, len(keep) + 1)
-            frames.append(rows if keep is None else {name: values[keep] for name, values in rows.items()})
-    return pd.DataFrame({name: np.concatenate([f[name] for f in frames]) for name in frames[0]})
+        kept = np.isfinite(scores) & (scores >= part[:, None])
+        columns[~kept] = 0
+        flags = kept & titled[columns]
+        titled_rank = np.where(flags, np.cumsum(flags, axis=1), 0)
+        draw = None if cut.seed is None else draw_keys(cut.seed, uids[start:start + chunk], mids[columns])
+        if cut.titled_top is not None:
+            kept = flags & (titled_rank <= cut.titled_top)
+        elif cut.drawn is not None:
+            order = np.argsort(np.where(flags, draw, np.iinfo(np.int64).max), axis=1)[:, :cut.drawn]
+            np.put_along_axis(titled_rank, order, np.arange(1, order.shape[1] + 1)[None], axis=1)
+            drawn = np.zeros_like(flags)
+            np.put_along_axis(drawn, order, True, axis=1)
+            kept = flags & drawn
+        users_at, places = np.nonzero(kept)
+        rows = {
+            "user_id": uids[start + users_at],
+            "movie_id": mids[columns[kept]],
+            "score": scores[kept],
+            "pool_rank": (places + 1).astype(np.int32),
+            "titled": flags[kept],
+            "titled_rank": titled_rank[kept].astype(np.int32),
+        }
+        frames.append(pd.DataFrame(rows if draw is None else rows | {"draw": draw[kept]}))
+    return pd.concat(frames, ignore_index=True)
 
 
 def _scorer(cut: Cut):
