@@ -1,6 +1,7 @@
 """Exact copies, near copies and repeated passages against brute force."""
 
 import numpy as np
+import pytest
 import xxhash
 
 from cinefold.llm import components, exact_dedup, simhash, suffix_dedup
@@ -81,6 +82,28 @@ def passages(spark, texts):
     return sorted(map(tuple, suffix_dedup.repeated_passages(docs).collect()))
 
 
+def passages_by_brute_force(texts, least_words=50):
+    """Every run of words looked up in all documents; runs that follow each other and have the same first document are joined."""
+    words = {i: (text or "").split() for i, text in texts.items()}
+    holders = {}
+    for i, ws in words.items():
+        for at in range(len(ws) - least_words + 1):
+            holders.setdefault(tuple(ws[at : at + least_words]), set()).add(i)
+    found = []
+    for i, ws in words.items():
+        open_passages = {}
+        for at in range(len(ws) - least_words + 1):
+            held = holders[tuple(ws[at : at + least_words])]
+            if len(held) > 1:
+                start, last = open_passages.get(min(held), (at, at - 1))
+                if last < at - 1:
+                    found.append((i, start, last + least_words - start, min(held)))
+                    start = at
+                open_passages[min(held)] = start, at
+        found += [(i, start, last + least_words - start, first) for first, (start, last) in open_passages.items()]
+    return sorted(found)
+
+
 def made_up(name, n):
     return " ".join(f"{name}{i}" for i in range(n))
 
@@ -104,3 +127,31 @@ def test_first_document_holds_the_whole_passage(spark):
 def test_long_texts_of_one_repeated_word(spark):
     text = "then " + "And " * 50_000 + "then"
     assert passages(spark, {1: text, 2: text}) == [(1, 0, 50_002, 1), (2, 0, 50_002, 1)]
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_passages_of_made_up_texts_match_brute_force(spark, tasks):
+    rng = np.random.default_rng(tasks)
+    pool = [made_up(f"p{k}_", 90).split() for k in range(12)] + [["and"] * 70, ["to", "and"] * 40]
+    texts = {0: None, 1: "", 2: "short"}
+    for i in range(3, 160):
+        parts = []
+        for k in rng.integers(0, len(pool), 4):
+            start = rng.integers(0, 40)
+            part = list(pool[k][start : start + rng.integers(20, 90)])
+            if rng.random() < 0.3:
+                part[rng.integers(len(part))] = f"edit{i}"
+            parts += part
+        texts[i] = " ".join(parts)
+    docs = spark.createDataFrame([*texts.items(), (5, texts[5]), (None, texts[6])], "doc_id long, text string").repartition(tasks)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that neighbours lie in different tasks
+    try:
+        found = sorted(map(tuple, suffix_dedup.repeated_passages(docs).collect()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == passages_by_brute_force(texts)
+
+
+def test_adjoining_passages_of_different_documents_stay_apart(spark):
+    a, b = made_up("a", 60), made_up("b", 60)
+    assert passages(spark, {1: f"{a} x {b}", 2: f"{a} {b}"}) == [(1, 0, 60, 1), (1, 61, 60, 1), (2, 0, 60, 1), (2, 60, 60, 1)]
