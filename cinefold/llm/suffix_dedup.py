@@ -14,6 +14,7 @@ for which that is possible are compared by hash with those of all other suffixes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,20 +26,29 @@ from pyspark.sql.window import Window
 from cinefold.llm.staging import read_table, small_batches, staged
 
 SEED_WORDS = 16
-ROWS_AT_ONCE = 20_000
+CHARS_AT_ONCE = 2_000_000
+ROWS_AT_ONCE = 50_000
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    words = (text or "").encode("utf-8", "replace").split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def hashed_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Rows with a text, a few at a time: the rows, how many words each has, and the hashes of all their words."""
+    for batch in small_batches(batches):
+        part = np.cumsum(batch["text"].str.len().fillna(0)) // CHARS_AT_ONCE
+        for _, rows in batch.groupby(part.to_numpy()):
+            words = [(text or "").encode("utf-8", "replace").split() for text in rows["text"]]
+            lengths = np.fromiter(map(len, words), np.int64, len(words))
+            yield rows, lengths, np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, lengths.sum())
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
     return ((hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
-def kept_suffixes(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where the kept suffixes begin, their seeds, and the first and the last run of ``least_words`` words that each was kept for."""
+def kept_suffixes(hashes: np.ndarray, lengths: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the kept suffixes begin, their seeds, and the first and the last run of ``least_words`` words that each was kept for.
+
+    ``hashes`` are the words of several texts of the given lengths; no run reaches from one text into the next.
+    """
     if len(hashes) < least_words:
         return (np.empty(0, np.int64),) * 4
     covered = 1
@@ -53,8 +63,12 @@ def kept_suffixes(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.
         place = np.where(least[step:] < least[:-step], place[step:], place[:-step])
         least = np.minimum(least[step:], least[:-step])
         covered += step
-    first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    return place[first], seeds[place[first]], first, np.r_[first[1:], len(place)] - 1
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    runs = np.flatnonzero(text[: len(place)] == text[least_words - 1 :])
+    place = place[runs]
+    opens = np.flatnonzero(np.diff(place, prepend=-1))
+    first, last = runs[opens], runs[np.r_[opens[1:], len(runs)] - 1] if len(runs) else runs
+    return place[opens], seeds[place[opens]], first, last
 
 
 def surroundings(hashes: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, least_words: int) -> np.ndarray:
@@ -153,8 +167,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     reach = least_words - SEED_WORDS
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "seed": [np.unique(kept_suffixes(word_hashes(text), least_words)[1]) for text in batch["text"]]})
+        for rows, lengths, hashes in hashed_texts(batches):
+            at, seed, _, _ = kept_suffixes(hashes, lengths, least_words)
+            by_text = np.split(seed, np.searchsorted(at, np.cumsum(lengths)[:-1]))
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "seed": list(map(np.unique, by_text))})
 
     seeds = staged(docs.mapInPandas(sample, "doc_id long, seed array<long>"), "seeds").select("doc_id", F.explode("seed").alias("seed"))
     repeated = seeds.groupBy("seed").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -162,26 +178,26 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     shared = staged(seeds.join(repeated, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "document-seeds")
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches):
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["seeds"]):
-                hashes = word_hashes(text)
-                kept = kept_suffixes(hashes, least_words)
-                chosen = np.isin(kept[1], found)
-                at, seed, first, last = (k[chosen] for k in kept)
-                for part in range(0, len(at), ROWS_AT_ONCE):
-                    some = slice(part, part + ROWS_AT_ONCE)
-                    words = surroundings(hashes, at[some], first[some], last[some], least_words)
-                    again = np.r_[False, (words[1:] == words[:-1]).all(axis=1) & (np.diff(at[some]) == 1) & (np.diff(seed[some]) == 0)]
-                    opens = np.flatnonzero(~again)  # one word over and over is one row
-                    rows = [words[k].tobytes() for k in opens]
-                    yield pd.DataFrame({
-                        "suffix": np.array([xxhash.xxh64_intdigest(r, s & 0xFFFFFFFFFFFFFFFF) for r, s in zip(rows, seed[some][opens].tolist())], np.uint64).view(np.int64),
-                        "doc_id": doc_id,
-                        "at": at[some][opens],
-                        "more": np.diff(np.r_[opens, len(words)]) - 1,
-                        "seed": seed[some][opens],
-                        "words": rows,
-                    })
+        for rows, lengths, hashes in hashed_texts(batches):
+            kept = kept_suffixes(hashes, lengths, least_words)
+            chosen = np.flatnonzero(np.isin(kept[1], np.concatenate(rows["seeds"].to_list())))
+            ends = np.cumsum(lengths)
+            for part in range(0, len(chosen), ROWS_AT_ONCE):
+                at, seed, first, last = (k[chosen[part : part + ROWS_AT_ONCE]] for k in kept)
+                words = surroundings(hashes, at, first, last, least_words)
+                text = np.searchsorted(ends, at, "right")
+                again = (np.diff(at) == 1) & (np.diff(seed) == 0) & (np.diff(text) == 0)
+                again[again] = (words[1:][again] == words[:-1][again]).all(axis=1)
+                opens = np.flatnonzero(np.r_[True, ~again])  # one word over and over is one row
+                contexts = [row.tobytes() for row in words[opens]]
+                yield pd.DataFrame({
+                    "suffix": np.fromiter(map(xxhash.xxh64_intdigest, contexts, seed[opens].view(np.uint64).tolist()), np.uint64, len(opens)).view(np.int64),
+                    "doc_id": rows["doc_id"].to_numpy()[text[opens]],
+                    "at": (at - (ends - lengths)[text])[opens],
+                    "more": np.diff(np.r_[opens, len(words)]) - 1,
+                    "seed": seed[opens],
+                    "words": contexts,
+                })
 
     kept = staged(docs.join(shared, "doc_id").mapInPandas(suffixes, "suffix long, doc_id long, at int, more int, seed long, words binary"), "suffixes")
     distinct = kept.groupBy("suffix", "seed", "words").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
