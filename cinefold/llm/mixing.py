@@ -18,6 +18,7 @@ from cinefold.llm.staging import new_name, read_table, staged
 
 BLOCKS = 64
 PROBES = 16
+HIGHEST_EXPONENT = 16.0
 
 
 def token_count(text: str = "text") -> Column:
@@ -25,15 +26,18 @@ def token_count(text: str = "text") -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def bisect(shares: DataFrame, measure: Callable[[float], Column], target: float, steps: int = 6) -> float:
-    """The smallest exponent in [0, 1] at which ``measure``, which falls with the exponent, is no more than ``target``.
+def bisect(shares: DataFrame, measure: Callable[[float], Column], target: float, highest: float = 1.0, steps: int = 6) -> float:
+    """The smallest exponent up to ``highest`` at which ``measure``, which falls with the exponent, is no more than ``target``.
 
-    Each step evaluates ``PROBES`` exponents in one pass over the sources.
+    Each step evaluates ``PROBES`` exponents in one pass over the sources. Raises
+    ValueError if no exponent meets the target; without sources any does.
     """
-    low, high = 0.0, 1.0
+    low, high = 0.0, highest
     for _ in range(steps):
         probes = [low + (high - low) * i / PROBES for i in range(PROBES + 1)]
         values = shares.agg(*(measure(a).alias(str(i)) for i, a in enumerate(probes))).first()
+        if high == highest and values[-1] is not None and values[-1] > target + 1e-9:
+            raise ValueError(f"the mix reaches {values[-1]:.4f} at exponent {highest:g}, not {target:g}")
         met = next((i for i, v in enumerate(values) if v is not None and v <= target), PROBES)
         if met == 0:
             return low
@@ -61,6 +65,9 @@ def plan_passes(
     mix; by default the least at which every source is read once in full. Each full
     pass takes all blocks of a source; the last one takes blocks in a seeded random
     order while the source's budget lasts, so weights are met to within a block.
+
+    A ``target_entropy`` below that of the corpus favours large sources even more than
+    the corpus does. It needs a ``budget``, as small sources are then not read in full.
     """
     blocks = staged(docs.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "mix-blocks")
     sources = blocks.groupBy("source").agg(F.sum("tokens").alias("source_tokens"))
@@ -69,7 +76,7 @@ def plan_passes(
     if target_entropy is None:
         exponent = bisect(shares, repetition, max_repeats)
     else:
-        exponent = bisect(shares, entropy, target_entropy)
+        exponent = bisect(shares, entropy, target_entropy, HIGHEST_EXPONENT if budget else 1.0)
     raised = F.pow("share", F.lit(exponent))
     scale, once = shares.agg(F.sum(raised), F.max(F.col("share") / raised)).first()
     if budget is None and total:

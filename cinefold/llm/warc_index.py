@@ -43,8 +43,9 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
     """Write one WARC record per row of ``pages`` (page_id, url, html) to files of about ``archive_bytes`` in ``path``.
 
     Of the pages with equal payloads of at least 1000 bytes, the one with the largest
-    page_id is written in full and the others as revisits that refer to it. Null
-    html is an empty payload; a page without a url has its record id as target.
+    page_id is written in full and the others as revisits that refer to it. Every row
+    gives one record, also where a page_id repeats, with the same payload or another.
+    Null html is an empty payload; a page without a url has its record id as target.
     """
     payload = F.coalesce("html", F.lit(""))
     measured = pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"))
@@ -54,7 +55,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
     )
     shared = staged(shared.where("copies > 1").select("digest", "refers_to"), "shared-payloads")
     revisits = measured.where(F.col("size") >= LEAST_SHARED_BYTES).join(shared, "digest").where("page_id <> refers_to")
-    revisits = staged(revisits.select("page_id", "refers_to"), "revisits")
+    revisits = staged(revisits.select("page_id", "digest", "refers_to").distinct(), "revisits")
     total, count = measured.agg(F.sum("size"), F.count(F.lit(1))).first()
 
     def line(name: str, *value) -> F.Column:
@@ -73,7 +74,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         line("WARC-Record-ID", own_id),
         line("WARC-Date", captured_at),
         line("WARC-Target-URI", target),
-        line("WARC-Payload-Digest", "sha1:", F.sha1(payload.cast("binary"))),
+        line("WARC-Payload-Digest", "sha1:", F.col("digest")),
         F.when(is_revisit, F.concat(line("WARC-Refers-To", "<urn:page:", F.col("refers_to"), ">"), line("WARC-Profile", REVISIT_PROFILE))).otherwise(""),
         line("Content-Type", "application/http;msgtype=response"),
         line("Content-Length", F.octet_length(block)),
@@ -82,7 +83,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         F.lit("\r\n"),  # the writer ends every record with one more
     )
     # Pages stay where they are read unless the revisits are too many to broadcast.
-    archived = pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(record.alias("value"))
+    archived = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("digest"))
+    archived = archived.join(revisits, ["page_id", "digest"], "left").select(record.alias("value"))
     per_file = max(1, archive_bytes * count // max(total or 0, 1))
     archived.write.option("lineSep", "\r\n").option("maxRecordsPerFile", per_file).text(path)
 

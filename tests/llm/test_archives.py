@@ -39,3 +39,15 @@ def test_no_pages(spark):
     warc_index.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{folder}/warc")
     warc_index.write_index(warc_index.list_captures(spark, f"{folder}/warc"), f"{folder}/index")
     assert warc_index.read_index(spark, f"{folder}/index").count() == 0
+
+
+def test_repeated_page_ids_give_a_record_each(spark):
+    folder = fresh_dir(spark, "archive")
+    other = LONG.replace("same", "other")
+    pages = [(1, "u", LONG), (1, "u", LONG), (1, "u", other), (2, "v", LONG), (None, "w", LONG)]
+    warc_index.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{folder}/warc")
+    warc_index.write_index(warc_index.list_captures(spark, f"{folder}/warc"), f"{folder}/index")
+    digests = [hashlib.sha1(text.encode()).hexdigest() for text in (LONG, other)]
+    rows = [(r.page_id or 0, r.type, r.digest, r.refers_to) for r in warc_index.read_index(spark, f"{folder}/index").collect()]
+    same = [(1, "revisit", digests[0], 2)] * 2 + [(2, "response", digests[0], None), (0, "response", digests[0], None)]
+    assert sorted(rows, key=str) == sorted([*same, (1, "response", digests[1], None)], key=str)

@@ -97,3 +97,18 @@ def test_mix_meets_its_limits(corpus, documents):
     mixed = mixing.mix(clashing)
     assert mixed.columns == [*clashing.columns, "pass_", "block_", "position", "weight_"]
     assert {(r.weight, r["pass"], r.block) for r in mixed.collect()} == {(1, 2, 4)}
+
+
+def test_mix_meets_a_target_entropy_on_either_side_of_the_corpus(spark):
+    tokens = {"a": 6000, "b": 3000, "c": 1000}
+    docs = spark.createDataFrame([(s, b, n // 50) for s, n in tokens.items() for b in range(50)], "source string, block int, tokens long")
+    for target in (1.05, 0.5):  # that of the corpus is 0.898
+        rows = mixing.plan_passes(docs, target_entropy=target, budget=10_000).collect()
+        weights = {r.source: r.weight for r in rows}
+        assert math.isclose(-sum(w * math.log(w) for w in weights.values()), target, abs_tol=1e-3)
+        read = Counter()
+        for r in rows:
+            read[r.source] += r.passes * tokens[r.source] // 50
+        assert all(abs(read[s] - weights[s] * 10_000) <= tokens[s] / 50 for s in tokens)
+    with pytest.raises(ValueError, match="exponent"):
+        mixing.plan_passes(docs, target_entropy=0.5)
