@@ -112,3 +112,12 @@ def test_mix_meets_a_target_entropy_on_either_side_of_the_corpus(spark):
         assert all(abs(read[s] - weights[s] * 10_000) <= tokens[s] / 50 for s in tokens)
     with pytest.raises(ValueError, match="exponent"):
         mixing.plan_passes(docs, target_entropy=0.5)
+
+
+def test_model_learns_from_every_trusted_document(spark, monkeypatch):
+    learnt = []
+    count = kneser_ney.trigram_counts
+    monkeypatch.setattr(kneser_ney, "trigram_counts", lambda texts: learnt.append(texts.count()) or count(texts))
+    docs = spark.range(50_010).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("en").alias("lang"))
+    kneser_ney.classify(docs, docs.select("doc_id"))
+    assert learnt == [50_010]
