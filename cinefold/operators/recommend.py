@@ -146,7 +146,8 @@ class Recommender:
         """
         resolved, titled = self._resolved_with_pool(requests, users, pool)
         candidates = resolved.where(F.col("user_id").isNotNull() & F.col("mode").isin(*MODES)).alias("q")
-        pooled = titled.alias("p")
+        # Merged, as a pool has up to 1,000 rows a user: Spark underestimates the scorer's output and would broadcast it.
+        pooled = titled.hint("merge").alias("p")
         # Best-first requests need only the first n titled movies; drawn ones the whole titled pool.
         on = (F.col("q.user_id") == F.col("p.user_id")) & (
             (F.col("q.mode") == "1") | (F.col("p.titled_rank") <= n))

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -257,3 +258,11 @@ def test_months_are_utc_in_any_time_zone(spark):
         assert monthly_rating_summary(rows).select(F.unix_seconds("month")).first()[0] == 1704067200
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_pools_are_not_broadcast_to_requests(spark, tables):
+    requests = spark.createDataFrame([(1, "Bo", "1")], "request_id BIGINT, name STRING, mode STRING")  # made up for the test
+    answers = _rec(tables).answer_requests(requests, tables["users"], 2, 1000)
+    assert len(answers.collect()) == 2
+    plan = answers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]  # as it ran
+    assert re.search(r"SortMergeJoin \[user_id#\d+L\], \[user_id#\d+L\], LeftOuter", plan)
