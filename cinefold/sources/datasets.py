@@ -95,7 +95,7 @@ def read_entry(spark: SparkSession, name: str, entry: dict, buckets: list[int] |
     return reader.parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
 
 
-def bucket_count(spark: SparkSession, entry: dict, bucket_bytes: int = 256 * 1024 * 1024) -> int:
+def bucket_count(spark: SparkSession, entry: dict, bucket_bytes: int = 32 * 1024 * 1024) -> int:
     """Buckets for a table: those it has, or one for each ``bucket_bytes`` stored, eight at least."""
     return entry.get("buckets") or max(8, -(-sum(stored_bytes(spark, path) for path in entry["paths"]) // bucket_bytes))
 

@@ -3,7 +3,7 @@
 import pytest
 
 from cinefold.plans import feed
-from cinefold.sources.datasets import Dataset, editable
+from cinefold.sources.datasets import Dataset, bucket_count, editable
 from cinefold.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -43,3 +43,10 @@ def test_merging_a_feed_leaves_other_buckets_alone(spark):
     assert len(one.inputFiles()) == 1 and one.where("movie_id = 7 and rating = 4.5").count() == 1
     assert sorted(one.collect(), key=str) == sorted(merged.where(f"user_id = {user}").collect(), key=str)
     assert Tables(spark, data_dir("sf0.001")).ratings.count() == given
+
+
+def test_buckets_stay_small_as_a_history_grows(spark, monkeypatch):
+    stored = 6_000_000_000
+    monkeypatch.setattr("cinefold.sources.datasets.stored_bytes", lambda *_: stored)
+    assert stored / bucket_count(spark, {"paths": ["ratings"]}) < 40_000_000
+    assert bucket_count(spark, {"paths": ["ratings"], "buckets": 8}) == 8  # a history in buckets keeps them
