@@ -1,6 +1,7 @@
 """Backtests, hit rates, promotions and refreshed users."""
 
 import math
+import threading
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -120,3 +121,13 @@ def test_nightly_update(spark):
     assert sorted(again.ratings.collect(), key=str) == history and sorted(again.users.collect()) == users
     dataset.restore()
     assert dataset.current() == after.entries
+
+
+def test_backtest_fits_years_side_by_side(spark, scratch_dir, monkeypatch):
+    rows = [(u, m, 3.0 + (u + m) % 3, f"{year}-05-01") for u in range(6) for m in range(5) for year in (2001, 2002, 2003)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at string")
+    ratings.selectExpr("user_id", "movie_id", "float(rating) rating", "timestamp(rated_at) rated_at").write.parquet(f"{scratch_dir}/ratings.parquet")
+    fit, both = upkeep.als.fit, threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(upkeep.als, "fit", lambda *args: both.wait() is None or fit(*args))
+    report = upkeep.backtest_by_year(spark, scratch_dir).collect()
+    assert [(r.year, r.n_train, r.n_test, r.n_scored) for r in report] == [(2002, 30, 30, 30), (2003, 60, 30, 30)]
