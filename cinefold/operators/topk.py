@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -174,19 +175,18 @@ class Cut:
         return OUTPUT_SCHEMA if self.seed is None else OUTPUT_SCHEMA + ", draw BIGINT"
 
 
-def _score_pair(row, cut: Cut, floor: np.ndarray) -> pd.DataFrame | None:
-    """Winners of one user block in one movie block; ``floor`` is raised for the next movie block."""
+def _score_pair(row, cut: Cut, floor: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Winners of one user block in one movie block, some users at a time; ``floor`` is raised for the next movie block."""
     mids = np.asarray(row.mids, dtype=np.int64)
     uids = np.asarray(row.uids, dtype=np.int64)
     if len(mids) == 0 or len(uids) == 0:
-        return None
+        return
     rank = len(row.mfeats) // len(mids)
     movies = np.asarray(row.mfeats, dtype=np.float64).reshape(len(mids), rank)
     users = np.asarray(row.ufeats, dtype=np.float64).reshape(len(uids), rank)
     titled = np.asarray(row.mtitled, dtype=bool)
     seen_lists = getattr(row, "seen", None)
     k = min(cut.k, len(mids))
-    frames = []
     chunk = max(1, 4_000_000 // (k + min(len(mids), max(4096, 4 * k))))
     for start in range(0, len(uids), chunk):
 
@@ -224,8 +224,7 @@ def _score_pair(row, cut: Cut, floor: np.ndarray) -> pd.DataFrame | None:
             "titled": flags[kept],
             "titled_rank": titled_rank[kept].astype(np.int32),
         }
-        frames.append(pd.DataFrame(rows if draw is None else rows | {"draw": draw[kept]}))
-    return pd.concat(frames, ignore_index=True)
+        yield pd.DataFrame(rows if draw is None else rows | {"draw": draw[kept]})
 
 
 def _scorer(cut: Cut):
@@ -235,9 +234,7 @@ def _scorer(cut: Cut):
             for row in pdf.itertuples(index=False):
                 if row.ub != block:  # movie blocks of one user block follow each other where movies are broadcast
                     block, floor = row.ub, np.full(len(row.uids), -np.inf)
-                found = _score_pair(row, cut, floor)
-                if found is not None:
-                    yield found
+                yield from _score_pair(row, cut, floor)
 
     return run
 

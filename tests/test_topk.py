@@ -1,8 +1,11 @@
 """The blocked top-k scorer against a brute-force ranking, with ties and seen movies."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
+from cinefold.operators import topk
 from cinefold.operators.topk import best_columns, plan_blocks, top_k_movies
 
 
@@ -130,3 +133,11 @@ def test_draws_are_uniform_and_the_same_in_any_blocks(spark):
         expected = times.sum() / len(pool)
         assert times.sum() == (20_000 if wanted is None else 2000)
         assert ((times - expected) ** 2 / expected).sum() < 65  # chi-square with 29 degrees of freedom, p < 0.0002
+
+
+def test_winners_leave_a_block_some_users_at_a_time():
+    users, movies = 3000, 2000
+    row = SimpleNamespace(mids=np.arange(movies), uids=np.arange(users), mfeats=np.linspace(1, 2, movies),
+                          ufeats=np.ones(users), mtitled=np.ones(movies, bool))
+    parts = list(topk._score_pair(row, topk.Cut(1000), np.full(users, -np.inf)))
+    assert len(parts) > 1 and sum(map(len, parts)) == users * 1000
