@@ -75,8 +75,10 @@ def plan_blocks(spark, n_users: int, n_movies: int, rank: int, *, user_block_row
 
 def _user_blocks(users: DataFrame, n_blocks: int, with_seen: bool) -> DataFrame:
     fields = [F.col("user_id"), F.col("features")] + ([F.col("seen")] if with_seen else [])
+    # An explicit number of partitions is kept: joined, each of these small blocks carries all movies of a movie block.
     blocks = (
         users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)).cast("int"))
+        .repartition(n_blocks, "ub")
         .groupBy("ub")
         .agg(F.collect_list(F.struct(*fields)).alias("items"))
     )

@@ -141,3 +141,8 @@ def test_winners_leave_a_block_some_users_at_a_time():
                           ufeats=np.ones(users), mtitled=np.ones(movies, bool))
     parts = list(topk._score_pair(row, topk.Cut(1000), np.full(users, -np.inf)))
     assert len(parts) > 1 and sum(map(len, parts)) == users * 1000
+
+
+def test_user_blocks_are_not_gathered_in_few_tasks(spark):
+    users = spark.range(500).selectExpr("id AS user_id", "array(1f) AS features")
+    assert topk._user_blocks(users, 40, False).rdd.getNumPartitions() == 40
