@@ -121,3 +121,12 @@ def test_model_learns_from_every_trusted_document(spark, monkeypatch):
     docs = spark.range(50_010).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), F.lit("en").alias("lang"))
     kneser_ney.classify(docs, docs.select("doc_id"))
     assert learnt == [50_010]
+
+
+def test_texts_that_are_not_trusted_are_not_shuffled(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    trusted = docs.where("doc_id % 10 = 0").select("doc_id").union(spark.sql("select -5L"))
+    found = kneser_ney.texts_of(docs, trusted)
+    assert {r.doc_id for r in found.collect()} == set(range(0, 20_000, 10))
+    plan = found._jdf.queryExecution().executedPlan().toString()  # a join is printed before what it reads
+    assert plan.index("ShuffledHashJoin") < plan.index("getbit")
