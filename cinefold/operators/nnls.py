@@ -7,7 +7,9 @@ That is a strictly convex quadratic program whose data are the normal
 equations ``A = sum y y^T``, ``b = sum rating * y`` and ``n``. Spark builds
 them with one grouped aggregation (plain column sums, combined map-side, so a
 movie holding a large share of the rows is summed in parallel); a vectorised
-Python step then solves every id's small problem.
+Python step then solves every id's small problem. An id's sums are many times
+wider than a rating, so rows are best laid out by id first (``laid_out``): then
+each id leaves one row of sums, or one a partition where it fills several.
 """
 
 from __future__ import annotations
@@ -24,15 +26,24 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+BROADCAST_BYTES = 128 * 1024 * 1024
+
+
 def _pairs(rank: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(rank) for j in range(i, rank)]
 
 
+def laid_out(rows: DataFrame, key: str, other_key: str) -> DataFrame:
+    """``rows`` with those of one ``key`` side by side; a key with many rows spans several partitions."""
+    return rows.repartitionByRange(key, other_key)
+
+
 def normal_equations(rows: DataFrame, key: str, other: DataFrame, other_key: str, rank: int) -> DataFrame:
     """Per ``key``: n, the upper triangle of sum y y^T and sum rating * y (all DOUBLE)."""
-    joined = rows.select(key, other_key, "rating").join(
-        other.select(other_key, F.col("features").alias("y")), other_key
-    )
+    vectors = other.select(other_key, F.col("features").alias("y"))
+    if other.count() * (4 * rank + 24) <= BROADCAST_BYTES:
+        vectors = F.broadcast(vectors)  # the ratings then stay where they are
+    joined = rows.select(key, other_key, "rating").join(vectors, other_key)
     y = [F.col("y")[i].cast("double") for i in range(rank)]
     r = F.col("rating").cast("double")
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -113,7 +124,8 @@ def alternating_sweeps(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     Uses the rows whose user and movie both have a starting vector. Each sweep
     solves every user against the current movie vectors, then every movie
     against the new user vectors. Each half-step is checkpointed, which cuts
-    the lineage and keeps recovery after a lost executor to one half-step.
+    the lineage and keeps recovery after a lost executor to one half-step. The
+    ratings are written twice, by user and by movie, and not shuffled again.
     Returns (user vectors, movie vectors).
     """
     rank = factor_rank(movies)
@@ -121,11 +133,12 @@ def alternating_sweeps(ratings: DataFrame, users: DataFrame, movies: DataFrame,
         ratings.select("user_id", "movie_id", "rating")
         .join(users.select("user_id"), "user_id", "left_semi")
         .join(movies.select("movie_id"), "movie_id", "left_semi")
-        .checkpoint(eager=True)
     )
-    movie_vectors = movies.join(rows.select("movie_id").distinct(), "movie_id", "left_semi")
+    by_user = laid_out(rows, "user_id", "movie_id").checkpoint(eager=True)
+    by_movie = laid_out(by_user, "movie_id", "user_id").checkpoint(eager=True)
+    movie_vectors = movies.join(by_movie.select("movie_id").distinct(), "movie_id", "left_semi")
     user_vectors = users
     for _ in range(sweeps):
-        user_vectors = solve_side(rows, "user_id", movie_vectors, "movie_id", rank, reg_param).checkpoint(eager=True)
-        movie_vectors = solve_side(rows, "movie_id", user_vectors, "user_id", rank, reg_param).checkpoint(eager=True)
+        user_vectors = solve_side(by_user, "user_id", movie_vectors, "movie_id", rank, reg_param).checkpoint(eager=True)
+        movie_vectors = solve_side(by_movie, "movie_id", user_vectors, "user_id", rank, reg_param).checkpoint(eager=True)
     return user_vectors, movie_vectors

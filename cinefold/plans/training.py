@@ -293,7 +293,7 @@ def solve_user_factors(spark: SparkSession, tables_dir: str, reg_param: float =
     """Every user's non-negative vector against the pretrained movie vectors (one half-step)."""
     t = Tables(spark, tables_dir)
     movies = t.movie_factors
-    rows = valid_ratings(t.ratings)
+    rows = nnls.laid_out(valid_ratings(t.ratings), "user_id", "movie_id")
     return nnls.solve_side(rows, "user_id", movies, "movie_id", nnls.factor_rank(movies), reg_param)
 
 
@@ -301,7 +301,7 @@ def solve_movie_factors(spark: SparkSession, tables_dir: str, reg_param: float =
     """Every movie's non-negative vector against the pretrained user vectors (the other half-step)."""
     t = Tables(spark, tables_dir)
     users = t.user_factors
-    rows = valid_ratings(t.ratings)
+    rows = nnls.laid_out(valid_ratings(t.ratings), "movie_id", "user_id")
     return nnls.solve_side(rows, "movie_id", users, "user_id", nnls.factor_rank(users), reg_param)
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinefold.operators.nnls import nnls_quadratic, solve_side
 
@@ -83,3 +84,14 @@ def test_alternating_sweeps_match_numpy(spark):
         assert np.allclose(got_u[k], x[k], rtol=1e-3, atol=1e-4)
     for k in y:
         assert np.allclose(got_m[k], y[k], rtol=1e-3, atol=1e-4)
+
+
+def test_ratings_laid_out_by_id_leave_one_row_of_sums_each(spark):
+    from cinefold.operators.nnls import laid_out, normal_equations
+
+    rows = spark.range(0, 200_000, 1, 16).selectExpr("id % 5000 user_id", "id % 97 movie_id", "cast(id % 5 as float) rating")
+    held = laid_out(rows, "user_id", "movie_id").groupBy(F.spark_partition_id(), "user_id").count()
+    assert held.count() < 5000 + 16
+    movies = spark.range(97).selectExpr("id movie_id", "array(float(1), float(2)) features").checkpoint()
+    plan = normal_equations(rows, "user_id", movies, "movie_id", 2)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
