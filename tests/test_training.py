@@ -1,5 +1,7 @@
 """Model invariants: optimality, repeatability, quality on planted data, resumable search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +104,11 @@ def test_non_model_folder_is_refused(spark, scratch_dir):
     write_text(spark, f"{path}/notes.txt", "keep me")
     with pytest.raises(ValueError, match="not a saved model"):
         train_or_load_model(spark, "/nonexistent", path)
+
+
+def test_long_histories_are_fitted_in_more_blocks(spark):
+    rows = spark.range(3000).selectExpr("id % 60 user_id", "id % 49 movie_id", "cast(id % 5 as float) rating")
+    settings = als.FitSettings(max_iter=1, seed=11, blocks=2)
+    assert als.fit(rows, 2, 0.1, settings).settings["blocks"] == 2
+    assert als.fit(rows, 2, 0.1, replace(settings, cell_rows=120)).settings["blocks"] == 5
+    assert als.FitSettings().blocks_for(50_000_000) == 10 and als.FitSettings().blocks_for(80_000_000) == 13
