@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.operators.catalogue import catalogue_dedup, resolve_names
+from cinefold.operators.diversity import diverse_lists
 from cinefold.operators.frames import side_by_side
 from cinefold.operators.popular import popular_unseen
 from cinefold.operators.topk import BlockPlan, plan_blocks, top_k_movies
@@ -103,6 +104,20 @@ class Recommender:
         best = top_k_movies(vectors, self.scored_movies(), pool, plan, titled_top=n)
         return self._titled_list(best, "titled_rank")
 
+    def diverse_n(self, n: int = 30, pool: int = 1000, weight: float = 1.0) -> DataFrame:
+        """``n`` titled pool movies per eligible user that score well without resembling those listed before them.
+
+        The lists are made where the pools are scored, so ``n`` rows a user leave that
+        task; only a catalogue of several movie blocks has its pools merged first.
+        """
+        if self.plan().movie_blocks > 1:
+            titled = self.pool(pool).where("titled").select("user_id", "movie_id", "score")
+            lists = diverse_lists(titled, self.movie_factors, n, weight)
+        else:
+            lists = top_k_movies(self.eligible_users(), self.scored_movies(), pool, self.plan(), titled_top=n, unlike=weight)
+            lists = lists.withColumnRenamed("titled_rank", "position")
+        return self._titled_list(lists, "position", "likeness")
+
     def shuffled_n(self, n: int = 30, pool: int = 1000, seed: int = 0,
                    users: DataFrame | None = None) -> DataFrame:
         """``min(n, size)`` movies drawn uniformly without replacement from each titled pool.
@@ -123,13 +138,14 @@ class Recommender:
         )
         return pairs.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
 
-    def _titled_list(self, rows: DataFrame, position: str) -> DataFrame:
+    def _titled_list(self, rows: DataFrame, position: str, *more: str) -> DataFrame:
         return rows.join(self.titles(), "movie_id").select(
             "user_id",
             F.col(position).cast("int").alias("position"),
             "movie_id",
             "title",
             F.col("score").alias("predicted_rating"),
+            *more,
         )
 
     # -- requests -----------------------------------------------------------------------------

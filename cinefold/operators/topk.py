@@ -30,9 +30,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinefold.operators import diversity
+from cinefold.operators.diversity import diverse_list
+
 # The scoring kernels run inside Python workers; shipping them by value means
 # executors need only numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(diversity)
 
 OUTPUT_SCHEMA = (
     "user_id BIGINT, movie_id BIGINT, score FLOAT, pool_rank INT, titled BOOLEAN, titled_rank INT"
@@ -165,18 +169,44 @@ def draw_keys(seed: int, user_ids: np.ndarray, movie_ids: np.ndarray) -> np.ndar
 
 @dataclass(frozen=True)
 class Cut:
-    """What leaves the scorer: the pool of ``k``, its first ``titled_top`` titled movies, or ``drawn`` of them by ``seed``."""
+    """What leaves the scorer: the pool of ``k``, its first ``titled_top`` titled movies, or ``drawn`` of them by ``seed``.
+
+    With ``unlike``, the weight of likeness, ``titled_top`` titled movies are a diverse list.
+    """
 
     k: int
     titled_top: int | None = None
     drawn: int | None = None
     seed: int | None = None
+    unlike: float | None = None
 
     @property
     def schema(self) -> str:
+        if self.unlike is not None:
+            return "user_id BIGINT, movie_id BIGINT, score FLOAT, titled_rank INT, likeness DOUBLE"
         return OUTPUT_SCHEMA if self.seed is None else OUTPUT_SCHEMA + ", draw BIGINT"
 
 
+def _diverse_rows(uids: np.ndarray, mids: np.ndarray, movies: np.ndarray, columns: np.ndarray, scores: np.ndarray,
+                  titled: np.ndarray, cut: Cut) -> Iterator[pd.DataFrame]:
+    """A diverse list of each user's titled pool movies, for some users at a time."""
+    for start in range(0, len(uids), 5000):
+        parts = []
+        for user in range(start, min(start + 5000, len(uids))):
+            places = np.flatnonzero(titled[user])
+            if not len(places):
+                continue
+            places = places[np.argsort(columns[user, places])]  # by movie_id, which decides ties
+            chosen, likeness = diverse_list(scores[user, places].astype(np.float64), movies[columns[user, places]], cut.titled_top, cut.unlike)
+            places = places[chosen]
+            parts.append(pd.DataFrame({
+                "user_id": uids[user], "movie_id": mids[columns[user, places]], "score": scores[user, places],
+                "titled_rank": np.arange(1, len(places) + 1, dtype=np.int32), "likeness": likeness,
+            }))
+        if parts:
+            yield pd.concat(parts)
+
+
 def _score_pair(row, cut: Cut, floor: np.ndarray) -> Iterator[pd.DataFrame]:
     """Winners of one user block in one movie block, some users at a time; ``floor`` is raised for the next movie block."""
     mids = np.asarray(row.mids, dtype=np.int64)
@@ -207,6 +237,9 @@ def _score_pair(row, cut: Cut, floor: np.ndarray) -> Iterator[pd.DataFrame]:
         kept = np.isfinite(scores) & (scores >= part[:, None])
         columns[~kept] = 0
         flags = kept & titled[columns]
+        if cut.unlike is not None:
+            yield from _diverse_rows(uids[start:start + chunk], mids, movies, columns, scores, flags, cut)
+            continue
         titled_rank = np.where(flags, np.cumsum(flags, axis=1), 0)
         draw = None if cut.seed is None else draw_keys(cut.seed, uids[start:start + chunk], mids[columns])
         if cut.titled_top is not None:
@@ -242,7 +275,7 @@ def _scorer(cut: Cut):
 
 
 def top_k_movies(users: DataFrame, movies: DataFrame, k: int, plan: BlockPlan, *,
-                 titled_top: int | None = None, drawn: int | None = None, seed: int = 0) -> DataFrame:
+                 titled_top: int | None = None, drawn: int | None = None, seed: int = 0, unlike: float | None = None) -> DataFrame:
     """Each user's best ``k`` movies (the pool), with pool_rank and titled_rank.
 
     ``users``: user_id, features[, seen (movie ids to leave out)].
@@ -250,6 +283,8 @@ def top_k_movies(users: DataFrame, movies: DataFrame, k: int, plan: BlockPlan, *
     With ``titled_top = n`` only the first ``n`` titled pool movies are returned. With
     ``drawn = n`` these are ``n`` titled pool movies drawn at random, and titled_rank is
     their order in the draw; a ``seed`` gives the same draw however the scoring is blocked.
+    With ``unlike`` as well as ``titled_top``, for one movie block only, these are diverse
+    lists with the likeness of each movie; see :func:`cinefold.operators.diversity.diverse_list`.
     """
     with_seen = "seen" in users.columns
     ublocks = _user_blocks(users, plan.user_blocks, with_seen)
@@ -262,7 +297,7 @@ def top_k_movies(users: DataFrame, movies: DataFrame, k: int, plan: BlockPlan, *
         mblocks = mblocks.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(plan.salts - 1))))
         pairs = ublocks.join(mblocks, ["mb", "salt"])
     single = plan.movie_blocks == 1
-    cut = Cut(k, titled_top if single else None, drawn if single else None, None if drawn is None else seed)
+    cut = Cut(k, titled_top if single else None, drawn if single else None, None if drawn is None else seed, unlike)
     scored = pairs.mapInPandas(_scorer(cut), cut.schema)
     if single:
         return scored

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.operators import catalogue, recommend, scoring
-from cinefold.operators.diversity import diverse_lists
 from cinefold.operators.directory import register_users as register_users_op
 from cinefold.sources.datasets import editable
 from cinefold.sources.tables import Tables
@@ -202,10 +201,7 @@ FROM unseen WHERE position <= 30
 
 def diverse_top_n(spark: SparkSession, tables_dir: str, n: int = 30, pool: int = 1000, weight: float = 1.0) -> DataFrame:
     """For every eligible user ``n`` movies that score well without resembling those listed before them."""
-    rec = recommender(spark, tables_dir)
-    lists = diverse_lists(rec.pool(pool).where("titled").select("user_id", "movie_id", "score"), rec.movie_factors, n, weight)
-    return lists.join(rec.titles(), "movie_id").select(
-        "user_id", "position", "movie_id", "title", F.col("score").alias("predicted_rating"), "likeness")
+    return recommender(spark, tables_dir).diverse_n(n, pool, weight)
 
 
 def shuffled_n(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cinefold.operators import als
+from cinefold.operators import als, recommend
 from cinefold.operators.split import with_fold
 from cinefold.plans import serving, training
 from cinefold.sources.tables import Tables
@@ -55,3 +55,11 @@ def test_halving_keeps_the_better_half(spark):
     assert {r[1:3] for r in first} == set(grid) and {r[1:3] for r in first if r[-1]} == {r[1:3] for r in second} and len(second) == 3
     assert max(r[6] for r in first if r[-1]) <= min(r[6] for r in first if not r[-1])
     assert (3, 0.01) in {r[1:3] for r in second if r[-1]} and second[0][3] == 160 and first[0][3] < 80
+
+
+def test_diverse_lists_are_made_by_the_scorer(spark, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    blocks = [recommend.Recommender(t.ratings, t.user_factors, t.movie_factors, t.movies, movie_block_rows=n) for n in (None, 7)]
+    merged = blocks[1].diverse_n(12, 40).collect()
+    monkeypatch.setattr(recommend, "diverse_lists", None)
+    assert sorted(blocks[0].diverse_n(12, 40).collect(), key=str) == sorted(merged, key=str)
