@@ -134,9 +134,9 @@ class Recommender:
             self.ratings.select("user_id", "movie_id")
             .where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
             .join(self.movie_factors.select("movie_id"), "movie_id", "left_semi")
-            .distinct()
         )
-        return pairs.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
+        # Repeats go once a user's movies are together, which spares the history a second shuffle.
+        return pairs.groupBy("user_id").agg(F.array_distinct(F.collect_list("movie_id")).alias("seen"))
 
     def _titled_list(self, rows: DataFrame, position: str, *more: str) -> DataFrame:
         return rows.join(self.titles(), "movie_id").select(

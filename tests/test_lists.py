@@ -63,3 +63,11 @@ def test_diverse_lists_are_made_by_the_scorer(spark, monkeypatch):
     merged = blocks[1].diverse_n(12, 40).collect()
     monkeypatch.setattr(recommend, "diverse_lists", None)
     assert sorted(blocks[0].diverse_n(12, 40).collect(), key=str) == sorted(merged, key=str)
+
+
+def test_seen_movies_take_one_shuffle(spark):
+    ratings = spark.sql("select * from values (1L, 5L), (1L, 5L), (1L, 6L), (2L, 5L), (null, 5L), (2L, 9L) r(user_id, movie_id)")
+    factors = spark.sql("select movie_id, array(float(1)) features from values (5L), (6L) r(movie_id)")
+    seen = recommend.Recommender(ratings, factors.withColumnRenamed("movie_id", "user_id"), factors, factors).seen_movies()
+    assert seen._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.user_id: sorted(r.seen) for r in seen.collect()} == {1: [5, 6], 2: [5]}
