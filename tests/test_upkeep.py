@@ -75,6 +75,18 @@ def test_refreshed_users_get_unseen_movies_and_others_keep_their_vectors(spark):
     assert stored.count() == stored.select("side", "id").distinct().count()
 
 
+def test_refresh_solves_users_where_their_ratings_are(spark, monkeypatch):
+    solve, plans = upkeep.nnls.solve_side, []
+
+    def watched(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return solve(rows, *args)
+
+    monkeypatch.setattr(upkeep.nnls, "solve_side", watched)
+    upkeep.refresh_recommendations(spark, editable(spark, data_dir("sf0.001")).root)
+    assert "REPARTITION_BY_NUM" in plans[0] and "rating_feed" not in plans[0]
+
+
 def test_interval_of_the_gain(spark):
     rng = np.random.default_rng(3)  # made-up squared errors; users differ in rows and in how well they are predicted
     rows = [(user, float(a), float(b)) for user in range(150) for a, b in rng.gamma(2, 1 + user % 3, (1 + user % 9, 2)) * [1, 1.2]]
