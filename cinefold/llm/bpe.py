@@ -181,6 +181,22 @@ def load(path: str) -> ByteBpe:
         return ByteBpe(file.read())
 
 
+def encoded_batches(bpe: ByteBpe, batches: Iterator[pd.DataFrame], text: str, ids: str) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, a few at a time, with ``ids`` in place of ``text``."""
+    known: dict[str, bytes] = {}
+    for batch in small_batches(batches):
+        encoded = [b"".join(ids_of_pieces) for ids_of_pieces in over_pieces(bpe, batch[text], known, bytes)]
+        yield batch[[c for c in batch if c not in (text, ids)]].assign(**{ids: pd.Series(encoded, batch.index, object)})
+
+
+def decoded_batches(bpe: ByteBpe, batches: Iterator[pd.DataFrame], ids: str, text: str) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, a few at a time, with the ``text`` of their ``ids`` added."""
+    token = bpe.tokens.__getitem__
+    for batch in small_batches(batches):
+        decoded = [b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())).decode("utf-8", "replace") for i in batch[ids]]
+        yield batch.assign(**{text: pd.Series(decoded, batch.index, object)})
+
+
 def encode(docs: DataFrame, bpe: ByteBpe, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with ``text`` replaced by ``ids``: the token ids as little-endian unsigned 32-bit integers (binary).
 
@@ -188,37 +204,33 @@ def encode(docs: DataFrame, bpe: ByteBpe, text: str = "text", ids: str = "ids")
     A column already named like ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
-    others = [c for c in docs.columns if c not in (text, ids)]
-    schema = docs.select(*others, F.lit(b"").alias(ids)).schema
-
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, bytes] = {}
-        for batch in small_batches(batches):
-            encoded = [b"".join(ids_of_pieces) for ids_of_pieces in over_pieces(shared.value, batch[text], known, bytes)]
-            yield batch[others].assign(**{ids: pd.Series(encoded, batch.index, object)})
-
-    return docs.mapInPandas(each, schema)
+    schema = docs.select(*(c for c in docs.columns if c not in (text, ids)), F.lit(b"").alias(ids)).schema
+    return docs.mapInPandas(lambda batches: encoded_batches(shared.value, batches, text, ids), schema)
 
 
 def decode(encoded: DataFrame, bpe: ByteBpe, ids: str = "ids", text: str = "text") -> DataFrame:
     """``encoded`` with the text of its ``ids`` added; bytes that are not UTF-8 become U+FFFD, null ids an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(bpe)
     schema = encoded.select("*", F.lit("").alias(text)).schema
+    return encoded.mapInPandas(lambda batches: decoded_batches(shared.value, batches, ids, text), schema)
+
+
+def encode_and_decode(docs: DataFrame, bpe: ByteBpe, text: str = "text", ids: str = "ids") -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`, with one Python process a task in place of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+    others = [c for c in docs.columns if c not in (text, ids)]
+    schema = docs.select(*others, F.lit(b"").alias(ids), F.lit("").alias(text)).schema
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token = shared.value.tokens.__getitem__
-        for batch in small_batches(batches):
-            decoded = [b"".join(map(token, np.frombuffer(i or b"", "<u4").tolist())).decode("utf-8", "replace") for i in batch[ids]]
-            yield batch.assign(**{text: pd.Series(decoded, batch.index, object)})
+        return decoded_batches(shared.value, encoded_batches(shared.value, batches, text, ids), ids, text)
 
-    return encoded.mapInPandas(each, schema)
+    return docs.mapInPandas(each, schema)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text decoded from them."""
     bpe = load(vocabulary or default_vocabulary())
-    encoded = encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), bpe)
-    return decode(encoded, bpe).select(
+    return encode_and_decode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), bpe).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -232,8 +244,8 @@ def tokenised(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     These columns, ids, n_tokens and exact, replace those of ``docs`` so named.
     """
     bpe, digest = load(vocabulary or default_vocabulary()), new_name(docs.columns, "text_digest")
-    encoded = encode(docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)), bpe)
-    return decode(encoded, bpe).select(
+    docs_with_digest = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    return encode_and_decode(docs_with_digest, bpe).select(
         *(c for c in docs.columns if c not in ("text", "ids", "n_tokens", "exact")),
         "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -31,3 +31,10 @@ def test_round_trip_and_counts(documents, vocabulary):
     counts = token_counts.count_tokens(documents, vocabulary).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in counts) == lengths
     assert sorted((r.doc_id or 0, r.n_bytes) for r in counts) == [(i, len(t.encode())) for i, t in texts]
+
+
+def test_round_trip_takes_one_python_step(documents, vocabulary):
+    both = bpe.encode_and_decode(documents, vocabulary)
+    apart = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)
+    assert both.columns == apart.columns and sorted(both.collect(), key=str) == sorted(apart.collect(), key=str)
+    assert bpe.tokenised(documents)._jdf.queryExecution().executedPlan().toString().count("MapInPandas") == 1
