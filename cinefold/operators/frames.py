@@ -20,6 +20,16 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.join(b, "_one"), keyed).drop("_one")
 
 
+def distinct_pairs(pairs: DataFrame, most: int, rows_per_task: int = 2_000_000) -> DataFrame:
+    """The distinct rows of ``pairs``, of which there are at most ``most``, found in tasks of about ``rows_per_task`` rows.
+
+    Few pairs repeat, so combining them before the shuffle would only hold a whole input split
+    in memory; and a fixed number of tasks after it would each hold more as the pairs grow.
+    """
+    tasks = max(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-most // rows_per_task))
+    return pairs.repartition(tasks, *pairs.columns).distinct()
+
+
 def consecutive_ids(df: DataFrame, order: list, start: DataFrame, name: str = "seq") -> DataFrame:
     """Number the rows start+1, start+2, ... in ``order`` without moving them into one task.
 

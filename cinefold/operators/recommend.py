@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinefold.operators.catalogue import catalogue_dedup, resolve_names
 from cinefold.operators.diversity import diverse_lists
-from cinefold.operators.frames import side_by_side
+from cinefold.operators.frames import distinct_pairs, side_by_side
 from cinefold.operators.popular import popular_unseen
 from cinefold.operators.topk import BlockPlan, plan_blocks, top_k_movies
 
@@ -230,11 +230,8 @@ def request_outcomes(statuses: DataFrame) -> DataFrame:
 
 def seen_in_lists(lists: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per user with a list: list length, listed movies already rated, distinct movies rated."""
-    rated = (
-        ratings.select("user_id", "movie_id")
-        .where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-        .distinct()
-    )
+    pairs = ratings.select("user_id", "movie_id").where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    rated = distinct_pairs(pairs, ratings.count())
     per_user_rated = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated_movies"))
     flagged = lists.select("user_id", "movie_id").join(
         rated.withColumn("seen", F.lit(1)), ["user_id", "movie_id"], "left"
