@@ -13,9 +13,9 @@ def latest_per_pair(history: DataFrame, feed_rows: DataFrame, user_partitions: i
 
     Latest means the greatest rated_at (NULL is oldest); ties prefer feed
     lines, then the larger line_id, then the larger rating. Both aggregations
-    keep fixed-width buffers, so they hash and combine map-side instead of
-    sorting the history. With ``user_partitions`` the result is partitioned by user_id
-    into that many, in place of the second aggregation's own shuffle.
+    keep fixed-width buffers, so they hash instead of sorting the history. With
+    ``user_partitions`` the rows are first partitioned by user_id into that many, and
+    both aggregations are made there: a task then holds one partition, however long the history.
     """
     old = history.where(valid_rating_row()).select(
         "user_id", "movie_id", "rating", "rated_at", F.lit(None).cast("float").alias("sent"), F.lit(None).cast("bigint").alias("line_id")
@@ -23,11 +23,12 @@ def latest_per_pair(history: DataFrame, feed_rows: DataFrame, user_partitions: i
     new = feed_rows.select("user_id", "movie_id", F.lit(None).cast("float").alias("rating"), "rated_at", F.col("rating").alias("sent"), "line_id")
     oldest = F.lit(-(2 ** 63)).cast("bigint")
     line_order = F.when(F.col("sent").isNotNull(), F.coalesce("line_id", oldest))
-    per_time = old.unionByName(new).groupBy("user_id", "movie_id", "rated_at").agg(
+    rows = old.unionByName(new)
+    if user_partitions:
+        rows = rows.repartition(user_partitions, "user_id")
+    per_time = rows.groupBy("user_id", "movie_id", "rated_at").agg(
         F.coalesce(F.max_by("sent", line_order), F.max("rating")).alias("rating")
     )
-    if user_partitions:
-        per_time = per_time.repartition(user_partitions, "user_id")
     return per_time.groupBy("user_id", "movie_id").agg(
         F.max_by("rating", F.coalesce(F.unix_micros("rated_at"), oldest)).alias("rating"), F.max("rated_at").alias("rated_at")
     )

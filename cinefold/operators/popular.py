@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinefold.operators.frames import consecutive_ids
+from cinefold.operators.frames import consecutive_ids, distinct_pairs
 
 
 def popularity_ranks(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """rank (from 1) and movie_id of every movie that is rated and in the catalogue, by distinct users, then lower id."""
-    rated = ratings.where("movie_id is not null").groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_users"))
+    pairs = distinct_pairs(ratings.where("movie_id is not null").select("user_id", "movie_id"), ratings.count())
+    rated = pairs.groupBy("movie_id").agg(F.count("user_id").alias("n_users"))
     listed = rated.join(movies.select("movie_id").distinct(), "movie_id", "left_semi")
     before_first = ratings.sparkSession.range(1).select(F.lit(0).cast("long").alias("start"))
     return consecutive_ids(listed, [F.col("n_users").desc(), "movie_id"], before_first, "rank").select("rank", "movie_id")
@@ -24,8 +25,8 @@ def popular_unseen(users: DataFrame, ratings: DataFrame, movies: DataFrame, n: i
     """
     ranks = popularity_ranks(ratings, movies).checkpoint()
     users = users.select("user_id").where("user_id is not null").distinct()
-    rated = ratings.select("user_id", "movie_id").join(users, "user_id", "left_semi").distinct().join(ranks, "movie_id")
-    rated = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
+    rated = distinct_pairs(ratings.select("user_id", "movie_id").join(users, "user_id", "left_semi"), ratings.count())
+    rated = rated.join(ranks, "movie_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
     wanted = users.join(rated, "user_id", "left").select(
         "user_id", F.explode(F.sequence(F.lit(1), F.coalesce("n_rated", F.lit(0)).cast("long") + n)).alias("rank"))
     unseen = wanted.join(ranks, "rank").join(ratings.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")

@@ -27,3 +27,13 @@ def test_seen_movies_of_lists_are_not_gathered_before_the_shuffle(spark):
     counts = seen_in_lists(lists, ratings)
     assert sorted(map(tuple, counts.collect())) == [(1, 2, 1, 2), (2, 1, 0, 1), (3, 1, 0, 0)]
     assert "REPARTITION_BY_NUM" in plan(counts)
+
+
+def test_history_is_merged_in_its_buckets(spark):
+    history = spark.sql("select user_id, movie_id, float(rating) rating, timestamp_seconds(at) rated_at from values "
+                        "(1L, 5L, 1, 10), (1L, 5L, 2, 20), (2L, 5L, 3, null) r(user_id, movie_id, rating, at)")
+    lines = spark.sql("select user_id, movie_id, float(rating) rating, timestamp_seconds(at) rated_at, line_id from values "
+                      "(1L, 5L, 4, 20, 1L), (2L, 6L, 5, 1, 2L) r(user_id, movie_id, rating, at, line_id)")
+    merged = latest_per_pair(history, lines, user_partitions=3)
+    assert plan(merged).count("Exchange hashpartitioning") == 1 and "HashAggregate" not in below_first_shuffle(merged)
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in merged.collect()) == [(1, 5, 4.0), (2, 5, 3.0), (2, 6, 5.0)]
