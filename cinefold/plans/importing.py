@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cinefold.sources import csv_files
-from cinefold.sources.datasets import Dataset
+from cinefold.sources.datasets import Dataset, read_entry
 
 
 def import_csv_exports(spark: SparkSession, exports: dict[str, str], root: str) -> DataFrame:
@@ -21,6 +21,6 @@ def import_csv_exports(spark: SparkSession, exports: dict[str, str], root: str)
     for table, path in exports.items():
         text = csv_files.read_text_columns(spark, path, table)
         entries[table] = dataset.write(table, csv_files.typed(text, "null"))
-        reports.append(csv_files.column_report(text, table))
+        reports.append(csv_files.column_report(text, table, read_entry(spark, table, entries[table])))
     dataset.publish(entries)
     return reduce(DataFrame.unionByName, reports)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinefold.operators.frames import side_by_side
+
 COLUMNS = {
     "ratings": {"userId": "user_id", "movieId": "movie_id", "rating": "rating", "timestamp": "rated_at"},
     "movies": {"movieId": "movie_id", "title": "title", "genres": "genres"},
@@ -60,16 +62,20 @@ def read_users_csv(spark: SparkSession, path: str, on_error: str = "fail") -> Da
     return typed(read_text_columns(spark, path, "users"), on_error)
 
 
-def column_report(text: DataFrame, table: str) -> DataFrame:
-    """Per column of one export: rows, values after typing, values lost by it, and distinct values."""
+def column_report(text: DataFrame, table: str, written: DataFrame) -> DataFrame:
+    """Per column of one export: rows, values after typing, values lost by it, and distinct values.
+
+    ``written`` is the typed table as stored. Distinct values are counted there, one column at a
+    time, so that no task holds other columns or counts beside them.
+    """
     names = list(COLUMNS[table].values())
     before = {name: F.col(name).alias(f"text_{name}") for name in names}
     rows = typed(text.select(*names, *before.values()), "null")
     counts = [F.count(F.lit(1)).alias("n_rows")]
     for name in names:
-        counts += [F.count(name).alias(f"values_{name}"), F.count(f"text_{name}").alias(f"before_{name}"),
-                   F.count_distinct(name).alias(f"distinct_{name}")]
+        counts += [F.count(name).alias(f"values_{name}"), F.count(f"text_{name}").alias(f"before_{name}")]
+    distinct = [written.agg(F.count_distinct(name).alias(f"distinct_{name}")) for name in names]
     entries = ", ".join(f"'{n}', values_{n}, before_{n} - values_{n}, distinct_{n}" for n in names)
-    return rows.agg(*counts).selectExpr(
+    return side_by_side(rows.agg(*counts), *distinct).selectExpr(
         "n_rows", f"stack({len(names)}, {entries}) AS (column_name, n_values, n_lost, n_distinct)"
     ).select(F.lit(table).alias("table_name"), "column_name", "n_rows", "n_values", "n_lost", "n_distinct")

@@ -37,3 +37,10 @@ def test_history_is_merged_in_its_buckets(spark):
     merged = latest_per_pair(history, lines, user_partitions=3)
     assert plan(merged).count("Exchange hashpartitioning") == 1 and "HashAggregate" not in below_first_shuffle(merged)
     assert sorted((r.user_id, r.movie_id, r.rating) for r in merged.collect()) == [(1, 5, 4.0), (2, 5, 3.0), (2, 6, 5.0)]
+
+
+def test_report_counts_distinct_values_one_column_at_a_time(spark):
+    text = spark.sql("select * from values ('1', 'a'), ('x', 'a'), (null, '') r(user_id, name)")
+    report = csv_files.column_report(text, "users", csv_files.typed(text, "null"))
+    assert "Expand" not in plan(report)
+    assert sorted(tuple(r)[1:] for r in report.collect()) == [("name", 3, 3, 0, 2), ("user_id", 3, 1, 1, 1)]
