@@ -4,6 +4,9 @@ Every field is trimmed of spaces first. An id is an optional sign and digits
 that fit a signed 32-bit integer; a rating is a decimal number written with a
 dot (the text ``NaN`` is NaN); an event time is digits, read as epoch seconds.
 Anything else, the empty string included, does not parse and becomes NULL.
+
+Jobs name a parsed field several times, and Spark then parses it as often. So each
+parser matches one pattern and leaves ranges to the cast where it can.
 """
 
 from __future__ import annotations
@@ -15,8 +18,6 @@ ID_PATTERN = r"\A[+-]?[0-9]+\z"
 RATING_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 EPOCH_PATTERN = r"\A[0-9]+\z"
 
-INT_MIN = -2147483648
-INT_MAX = 2147483647
 # Latest epoch second a TIMESTAMP can hold: 64-bit microseconds.
 MAX_EPOCH_SECONDS = 9223372036854
 
@@ -28,9 +29,7 @@ def _text(c: str | Column) -> Column:
 def parse_id(c: str | Column) -> Column:
     """Signed 32-bit id as BIGINT, or NULL when the text does not parse."""
     t = _text(c)
-    digits = F.regexp_replace(t, r"^[+-]?0*", "")
-    value = F.when(t.rlike(ID_PATTERN) & (F.length(digits) <= 10), t.try_cast("decimal(20,0)").cast("bigint"))
-    return F.when(value.between(INT_MIN, INT_MAX), value)
+    return F.when(t.rlike(ID_PATTERN), t.try_cast("int").cast("bigint"))
 
 
 def parse_rating(c: str | Column) -> Column:
@@ -45,6 +44,5 @@ def parse_rating(c: str | Column) -> Column:
 def parse_epoch_seconds(c: str | Column) -> Column:
     """Epoch seconds as a TIMESTAMP, or NULL when the text does not parse."""
     t = _text(c)
-    digits = F.regexp_replace(t, r"^0*", "")
-    seconds = F.when(t.rlike(EPOCH_PATTERN) & (F.length(digits) <= 13), t.try_cast("decimal(20,0)").cast("bigint"))
+    seconds = F.when(t.rlike(EPOCH_PATTERN), t.try_cast("bigint"))
     return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))

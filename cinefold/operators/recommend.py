@@ -21,6 +21,7 @@ from cinefold.operators.diversity import diverse_lists
 from cinefold.operators.frames import distinct_pairs, side_by_side
 from cinefold.operators.popular import popular_unseen
 from cinefold.operators.topk import BlockPlan, plan_blocks, top_k_movies
+from cinefold.workspace import checkpoint_root
 
 LIST_COLUMNS = ["user_id", "position", "movie_id", "title", "predicted_rating"]
 REQUEST_COLUMNS = ["request_id", "status", "user_id", "position", "movie_id", "title", "predicted_rating"]
@@ -251,7 +252,8 @@ def list_hits(lists: DataFrame, new: DataFrame, n: int = 30) -> DataFrame:
     Precision, recall and discounted gain are means over the users with a list
     and a new pair; all means are NULL when there is none.
     """
-    listed = lists.select("user_id", "movie_id", "position")
+    checkpoint_root(lists.sparkSession)
+    listed = lists.select("user_id", "movie_id", "position").checkpoint()  # read twice below, and slow to make
     judged = new.join(listed.select("user_id").distinct(), "user_id", "left_semi").join(listed, ["user_id", "movie_id"], "left")
     rating, hit = F.col("rating").cast("double"), F.col("position").isNotNull()
     per_user = judged.groupBy("user_id").agg(

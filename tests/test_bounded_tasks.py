@@ -2,7 +2,7 @@
 
 from cinefold.operators.frames import distinct_pairs
 from cinefold.operators.history import latest_per_pair
-from cinefold.operators.recommend import seen_in_lists
+from cinefold.operators.recommend import list_hits, seen_in_lists
 from cinefold.sources import csv_files
 
 
@@ -44,3 +44,17 @@ def test_report_counts_distinct_values_one_column_at_a_time(spark):
     report = csv_files.column_report(text, "users", csv_files.typed(text, "null"))
     assert "Expand" not in plan(report)
     assert sorted(tuple(r)[1:] for r in report.collect()) == [("name", 3, 3, 0, 2), ("user_id", 3, 1, 1, 1)]
+
+
+def test_lists_are_made_once_to_be_judged(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    lists = spark.sql("select * from values (1L, 5L, 1), (1L, 6L, 2), (2L, 5L, 1) r(user_id, movie_id, position)")
+    new = spark.sql("select * from values (1L, 6L, 4.0), (1L, 7L, 2.0), (3L, 5L, 1.0) r(user_id, movie_id, rating)")
+    found = list_hits(lists.mapInPandas(count, lists.schema), new).first()
+    assert (found.n_users, found.n_new, found.n_hits, found.avg_hit_rating, made.value) == (1, 2, 1, 4.0, 3)

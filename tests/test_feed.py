@@ -120,3 +120,12 @@ def test_strict_mode_fails_for_any_use_of_the_rows(feed):
     for use in (lambda df: df.count(), lambda df: df.select("line_id").collect()):
         with pytest.raises(Exception, match="does not parse"):
             use(strictly_typed_feed(feed))
+
+
+def test_each_use_of_an_id_matches_one_pattern(spark):
+    lines = [(1, 1, None, "0" * 30 + "7", "+08", "4", "0001733009686"), (2, 1, None, "9" * 30, "8", "4", "1")]  # made up
+    frame = spark.createDataFrame(lines, FEED_SCHEMA)
+    (valid,) = valid_feed_rows(frame).withColumn("seconds", F.unix_seconds("rated_at")).collect()
+    assert (valid.user_id, valid.movie_id, valid.seconds) == (7, 8, 1733009686)
+    plan = valid_feed_rows(frame).select("user_id", "movie_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and plan.count("RLIKE") <= 10
