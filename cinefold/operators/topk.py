@@ -207,6 +207,20 @@ def _diverse_rows(uids: np.ndarray, mids: np.ndarray, movies: np.ndarray, column
             yield pd.concat(parts)
 
 
+def seen_places(movie_ids: np.ndarray, seen: list) -> tuple[np.ndarray, np.ndarray]:
+    """Row in ``seen`` and place in ``movie_ids`` of each seen movie, so that no tile has to look for them again.
+
+    ``seen`` has a list of movie ids, or None, per user. ``movie_ids`` ascend; an id that repeats is found at every place.
+    """
+    lists = [np.asarray([] if ids is None else ids, dtype=np.int64) for ids in seen]
+    ids = np.concatenate([np.empty(0, np.int64), *lists])
+    first = np.searchsorted(movie_ids, ids)
+    found = np.searchsorted(movie_ids, ids, side="right") - first
+    users = np.repeat(np.arange(len(lists)), [len(ids) for ids in lists])
+    step = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
+    return np.repeat(users, found), np.repeat(first, found) + step
+
+
 def _score_pair(row, cut: Cut, floor: np.ndarray) -> Iterator[pd.DataFrame]:
     """Winners of one user block in one movie block, some users at a time; ``floor`` is raised for the next movie block."""
     mids = np.asarray(row.mids, dtype=np.int64)
@@ -222,11 +236,15 @@ def _score_pair(row, cut: Cut, floor: np.ndarray) -> Iterator[pd.DataFrame]:
     chunk = max(1, 4_000_000 // (k + min(len(mids), max(4096, 4 * k))))
     for start in range(0, len(uids), chunk):
 
+        if seen_lists is not None:
+            seen_users, seen_columns = seen_places(mids, seen_lists[start:start + chunk])
+
         def leave_out_seen(live, tile, scores):
-            for i, user in enumerate(live):
-                seen = seen_lists[start + user]
-                if seen is not None and len(seen):
-                    scores[i, np.isin(mids[tile], np.asarray(seen, dtype=np.int64))] = -np.inf
+            rows, columns = np.full(chunk, -1), np.full(len(mids), -1)
+            rows[live], columns[tile] = np.arange(len(live)), np.arange(len(tile))
+            at, place = rows[seen_users], columns[seen_columns]
+            scored = (at >= 0) & (place >= 0)
+            scores[at[scored], place[scored]] = -np.inf
 
         part = floor[start:start + chunk]
         own = part.copy() if k == cut.k else np.full(len(part), -np.inf)  # fewer movies than k set no k-th score

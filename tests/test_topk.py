@@ -146,3 +146,9 @@ def test_winners_leave_a_block_some_users_at_a_time():
 def test_user_blocks_are_not_gathered_in_few_tasks(spark):
     users = spark.range(500).selectExpr("id AS user_id", "array(1f) AS features")
     assert topk._user_blocks(users, 40, False).rdd.getNumPartitions() == 40
+
+
+def test_seen_movies_are_found_at_every_place_of_their_id():
+    users, places = topk.seen_places(np.array([3, 5, 5, 9]), [[5, 4], None, [], [9, 3, 11]])
+    assert list(zip(users.tolist(), places.tolist())) == [(0, 1), (0, 2), (3, 3), (3, 0)]
+    assert [len(found) for found in topk.seen_places(np.array([3]), [None])] == [0, 0]
