@@ -112,3 +112,13 @@ def test_long_histories_are_fitted_in_more_blocks(spark):
     assert als.fit(rows, 2, 0.1, settings).settings["blocks"] == 2
     assert als.fit(rows, 2, 0.1, replace(settings, cell_rows=120)).settings["blocks"] == 5
     assert als.FitSettings().blocks_for(50_000_000) == 10 and als.FitSettings().blocks_for(80_000_000) == 13
+
+
+def test_long_histories_are_grouped_in_more_tasks(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("id % 60 user_id", "id % 49 movie_id", "cast(id % 5 as float) rating")
+    settings = als.FitSettings(max_iter=1, seed=11, blocks=2, task_rows=200)
+    assert als.spread(rows, 400, settings).rdd.getNumPartitions() == 2
+    assert als.spread(rows, 3000, settings).rdd.getNumPartitions() == 15
+    vectors = [sorted(map(tuple, als.fit(rows, 2, 0.1, s).vectors().collect())) for s in (settings, replace(settings, task_rows=3000))]
+    assert [v[:2] for v in vectors[0]] == [v[:2] for v in vectors[1]]
+    assert np.allclose([v[2] for v in vectors[0]], [v[2] for v in vectors[1]], atol=1e-5)
